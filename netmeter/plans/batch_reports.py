@@ -212,3 +212,16 @@ def future_event_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return feed.ingest_delay_quantiles(tables.read_messages(spark, folder))
+
+
+# --- forecasting --------------------------------------------------------------
+
+
+def next_hour_quota_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from netmeter.operators.forecast import next_hour_quota_forecast as forecast
+
+    return forecast(enriched_lake(spark, folder))
+
+
+def message_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.message_validation(tables.read_messages(spark, folder))

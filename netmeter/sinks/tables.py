@@ -16,9 +16,10 @@ multiplicity.  It does not guard against two concurrent writers.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import os
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from netmeter.session import checkpoint_root
@@ -42,14 +43,22 @@ class ParquetAppendTable(AppendOnlyTable):
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def read(self) -> DataFrame:
+    def _exists(self) -> bool:
+        if "://" not in self.path:
+            return os.path.exists(self.path)
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except Exception as exc:  # a table that has never been written
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], self.schema)
+            self.spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
+            return True
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return False
             raise
 
+    def read(self) -> DataFrame:
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     def append(self, df: DataFrame) -> None:
         df.select(*self.schema.fieldNames()).write.mode("append").parquet(self.path)
 
@@ -79,29 +88,31 @@ class JdbcTable(AppendOnlyTable):
         df.select(*self.schema.fieldNames()).write.jdbc(self.url, self.table, mode="append", properties=self.properties)
 
 
-def replay_safe_append(table: AppendOnlyTable, rows: DataFrame, scope: Column | None = None) -> DataFrame:
+def replay_safe_append(table: AppendOnlyTable, rows: DataFrame, scope_keys: Sequence[str] = ()) -> DataFrame:
     """Append the rows of ``rows`` that ``table`` does not hold yet, as a bag.
 
-    ``scope`` restricts the existing rows compared against (for example the
-    hour being written), so only that slice of the table is read.  The rows
-    to add are checkpointed into the shared checkpoint folder before the
-    append, so the append never reads the table it is writing.
-    Returns the rows appended.
+    ``scope_keys`` restricts the existing rows compared against to those
+    sharing a value of these columns with ``rows`` (for example the windows
+    and metric types being written), so only that slice of the table is
+    read.  The rows to add are checkpointed into the shared checkpoint
+    folder before the append, so the append never reads the table it is
+    writing.  Returns the rows appended.
     """
-    existing = table.read()
-    if scope is not None:
-        existing = existing.where(scope)
     columns = table.schema.fieldNames()
-    missing = rows.select(*columns).exceptAll(existing.select(*columns))
+    existing = table.read().select(*columns)
+    keys = [k for k in scope_keys if k in columns]
+    if keys:
+        existing = existing.join(rows.select(*keys).distinct(), on=keys, how="left_semi").select(*columns)
+    missing = rows.select(*columns).exceptAll(existing)
     checkpoint_root(rows.sparkSession)
     missing = missing.checkpoint(eager=True)
     table.append(missing)
     return missing
 
 
-def append(table: AppendOnlyTable, rows: DataFrame, replay_safe: bool = False, scope: Column | None = None) -> None:
+def append(table: AppendOnlyTable, rows: DataFrame, replay_safe: bool = False, scope_keys: Sequence[str] = ()) -> None:
     """Append ``rows``; with ``replay_safe`` only the rows not yet present."""
     if replay_safe:
-        replay_safe_append(table, rows, scope)
+        replay_safe_append(table, rows, scope_keys)
     else:
         table.append(rows)

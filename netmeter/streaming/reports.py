@@ -50,3 +50,8 @@ def stream_users_over_quota(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return replay.stream_batch_reconciliation(*_inputs(spark, folder), FIVE_MINUTE_RULE)
+
+
+def speed_layer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics table of the speed layer over the whole feed (all three metrics)."""
+    return speed_layer_metrics(spark, folder)

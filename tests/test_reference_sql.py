@@ -9,13 +9,13 @@ from __future__ import annotations
 import pytest
 
 from netmeter.plans import batch_reports, reference_sql, reference_sql_names
-from netmeter.plans import storage_jobs
+from netmeter.plans import hourly_job, storage_jobs
 
 from .compare import assert_same_bag, duck
 
 
 def report(name):
-    for module in (batch_reports, storage_jobs):
+    for module in (batch_reports, storage_jobs, hourly_job):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
