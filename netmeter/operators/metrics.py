@@ -53,11 +53,10 @@ FIVE_MINUTE_METRICS = (ANTENNA, USER, APP)
 
 
 def windowed_bytes(enriched: DataFrame, metric: Metric, length: str = HOUR) -> DataFrame:
-    """Sum of bytes per window of ``length`` and the metric's keys."""
-    bucket = F.window("timestamp", length).alias("window")
-    grouped = enriched.select("timestamp", "bytes", *metric.keys).groupBy(bucket, *metric.keys)
+    """Sum of bytes per window of ``length`` and the metric's keys (batch input)."""
+    grouped = enriched.groupBy(window_start("timestamp", length).alias("timestamp"), *metric.keys)
     return grouped.agg(F.sum("bytes").alias("value")).select(
-        F.col("window.start").alias("timestamp"),
+        "timestamp",
         F.col(metric.id_column).alias("id"),
         F.col("value"),
         F.lit(metric.label).alias("type"),
@@ -98,12 +97,8 @@ def users_over_quota(enriched: DataFrame, length: str = HOUR) -> DataFrame:
     quotas forms two groups.  Usage equal to the quota, a null quota and an
     all-null sum are never reported.
     """
-    bucket = F.window("timestamp", length).alias("window")
-    usage = (
-        enriched.select("timestamp", "id", "email", "quota", "bytes")
-        .groupBy(bucket, "id", "email", "quota")
-        .agg(F.sum("bytes").alias("usage"))
-    )
+    window = F.window("timestamp", length).alias("window")
+    usage = enriched.groupBy(window, "id", "email", "quota").agg(F.sum("bytes").alias("usage"))
     return usage.where(F.col("usage") > F.col("quota")).select(
         "email", "usage", "quota", F.col("window.start").alias("timestamp")
     )

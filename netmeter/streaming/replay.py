@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from netmeter.functions.time import FIVE_MINUTES, HOUR, hour_start
 from netmeter.operators.enrich import enrich, sized_for_broadcast, user_side
 from netmeter.operators.feed import POSITION, decode_messages
-from netmeter.operators.metrics import FIVE_MINUTE_METRICS, Metric, USER, combined_bytes, users_over_quota
+from netmeter.operators.metrics import FIVE_MINUTE_METRICS, USER, Metric, combined_bytes, users_over_quota
+from netmeter.session import checkpoint_root
 
 DEFAULT_DELAY = "1 minute"
 BATCH_LENGTH = "1 minute"
@@ -66,33 +67,41 @@ def joined_feed(messages: DataFrame, users: DataFrame, attributes: Sequence[str]
 
 
 def batch_watermarks(joined: DataFrame, rule: StreamRule = StreamRule()) -> DataFrame:
-    """The watermark in force at the start of every micro-batch (in epoch microseconds)."""
+    """Per micro-batch: the latest joined event time and the watermark in force at its start.
+
+    One row per broker minute with joined rows, so the table grows with the
+    stream's duration only; it is checkpointed into the shared checkpoint
+    folder, which cuts its lineage and lets the final watermark and the
+    per-row lookup reuse it without another pass over the feed.
+    """
     per_batch = (
         joined.where(F.col("timestamp").isNotNull())
         .groupBy("batch")
-        .agg(F.max(F.unix_micros("timestamp")).alias("latest"))
+        .agg(F.max(F.unix_micros("timestamp")).alias("latest_us"))
     )
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     delay = _interval_micros(rule.delay)
-    watermark = F.greatest(F.max("latest").over(earlier) - F.lit(delay), F.lit(0))
-    return per_batch.select("batch", F.coalesce(watermark, F.lit(0)).alias("watermark_us"))
+    watermark = F.greatest(F.max("latest_us").over(earlier) - F.lit(delay), F.lit(0))
+    marks = per_batch.select("batch", "latest_us", F.coalesce(watermark, F.lit(0)).alias("watermark_us"))
+    checkpoint_root(joined.sparkSession)
+    return marks.checkpoint(eager=True)
 
 
-def with_lateness(joined: DataFrame, rule: StreamRule = StreamRule()) -> DataFrame:
+def with_lateness(joined: DataFrame, marks: DataFrame, rule: StreamRule = StreamRule()) -> DataFrame:
     """Joined rows with an event time, the watermark of their batch and whether they are dropped."""
     timed = joined.where(F.col("timestamp").isNotNull())
-    marks = sized_for_broadcast(batch_watermarks(timed, rule))
-    rows = timed.join(marks, on="batch", how="inner")
+    lookup = sized_for_broadcast(marks.select("batch", "watermark_us"))
+    rows = timed.join(lookup, on="batch", how="inner")
     window = F.window("timestamp", rule.window)
     return rows.withColumn("window_start", window.start).withColumn(
         "late", F.unix_micros(window.end) <= F.col("watermark_us")
     )
 
 
-def final_watermark_us(joined: DataFrame, rule: StreamRule = StreamRule()) -> int:
+def final_watermark_us(marks: DataFrame, rule: StreamRule = StreamRule()) -> int:
     """The watermark after the last batch, in epoch microseconds (one scalar)."""
     delay = _interval_micros(rule.delay)
-    latest = joined.agg(F.max(F.unix_micros("timestamp")).alias("latest")).first()["latest"]
+    latest = marks.agg(F.max("latest_us").alias("latest")).first()["latest"]
     return max((latest or 0) - delay, 0)
 
 
@@ -106,8 +115,9 @@ def counted_rows(
 ) -> tuple[DataFrame, int]:
     """The joined rows the speed layer counts, and the final watermark."""
     joined = joined_feed(messages, users, attributes, rule)
-    judged = with_lateness(joined, rule)
-    return judged.where(~F.col("late")), final_watermark_us(joined, rule)
+    marks = batch_watermarks(joined, rule)
+    judged = with_lateness(joined, marks, rule)
+    return judged.where(~F.col("late")), final_watermark_us(marks, rule)
 
 
 def stream_metrics(messages: DataFrame, users: DataFrame, metrics: Sequence[Metric] = FIVE_MINUTE_METRICS, rule: StreamRule = StreamRule()) -> DataFrame:
@@ -124,7 +134,7 @@ def stream_late_events(messages: DataFrame, users: DataFrame, rule: StreamRule =
     )
     known = sized_for_broadcast(user_side(users, ()).distinct())
     matched = decoded.join(known, on="id", how="left_semi")
-    judged = with_lateness(matched, rule)
+    judged = with_lateness(matched, batch_watermarks(matched, rule), rule)
     return judged.where(F.col("late")).select(
         *POSITION,
         "timestamp",
