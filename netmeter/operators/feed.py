@@ -53,9 +53,24 @@ def key_id_mismatch(messages: DataFrame) -> DataFrame:
 
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:
-    """Payloads delivered more than once under the same key."""
-    rows = messages.where(F.col("value").isNotNull())
-    grouped = rows.groupBy("key", "value").agg(
+    """Payloads delivered more than once under the same key, compared as exact bytes.
+
+    Most payloads are unique, so the payloads themselves are not shuffled
+    for grouping: candidates are first found by (key, payload digest), which
+    moves a few bytes per message, and only the messages of candidate groups
+    are then grouped by their exact bytes.
+    """
+    rows = messages.where(F.col("value").isNotNull()).withColumn("digest", F.sha2(F.col("value"), 256))
+    candidates = (
+        rows.groupBy("key", "digest")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+        .select("key", "digest")
+    )
+    repeated = rows.join(
+        candidates, on=[rows.key.eqNullSafe(candidates.key), rows.digest == candidates.digest], how="left_semi"
+    )
+    grouped = repeated.groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
     )
     return grouped.where(F.col("copies") >= 2)

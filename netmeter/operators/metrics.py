@@ -90,6 +90,22 @@ def combined_bytes(enriched: DataFrame, metrics: Sequence[Metric], length: str =
     return summed.select("timestamp", F.col("key").alias("id"), "value", "type")
 
 
+# The finest grain every hourly output needs: per window, user row, antenna and app.
+USAGE_GRAIN = ("id", "email", "quota", "antenna_id", "app")
+
+
+def usage_grain(enriched: DataFrame, length: str = HOUR) -> DataFrame:
+    """Bytes per window, user (id, e-mail, quota), antenna and app.
+
+    Sums are associative, so every metric and the quota report can be
+    finished from this pre-aggregate; it is the only aggregation that
+    shuffles event-level data, and it is much smaller than the events.
+    """
+    return enriched.groupBy(window_start("timestamp", length).alias("timestamp"), *USAGE_GRAIN).agg(
+        F.sum("bytes").alias("bytes")
+    )
+
+
 def users_over_quota(enriched: DataFrame, length: str = HOUR) -> DataFrame:
     """Users whose summed bytes in a window are strictly above their quota.
 

@@ -24,13 +24,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netmeter.functions.time import HOUR, LakeHour, partition_parts
 from netmeter.operators.enrich import enrich
-from netmeter.operators.metrics import HOURLY_METRICS, combined_bytes, users_over_quota
+from netmeter.operators.metrics import HOURLY_METRICS, combined_bytes, usage_grain, users_over_quota
 from netmeter.plans.storage_jobs import DEFAULT_HOUR, scan_hour
 from netmeter.schemas import (
     LAKE_COLUMNS,
@@ -40,7 +39,7 @@ from netmeter.schemas import (
     QUOTA_REPORT_COLUMNS,
     QUOTA_REPORT_SCHEMA,
 )
-from netmeter.session import scratch_folder, use_utc
+from netmeter.session import checkpoint_root, scratch_folder, use_utc
 from netmeter.sinks.parquet import write_partitioned
 from netmeter.sinks.tables import AppendOnlyTable, ParquetAppendTable, append
 from netmeter.sources import tables
@@ -64,10 +63,20 @@ class HourlyOutputs:
         )
 
 
-def hourly_results(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``bytes_hourly`` rows and the ``user_quota_limit`` rows of joined events."""
-    metrics = combined_bytes(enriched, HOURLY_METRICS, HOUR).select(*METRIC_COLUMNS)
-    quota = users_over_quota(enriched, HOUR).select(*QUOTA_REPORT_COLUMNS)
+def hourly_results(enriched: DataFrame, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The ``bytes_hourly`` rows and the ``user_quota_limit`` rows of joined events.
+
+    Both are finished from one pre-aggregate of the events (``usage_grain``),
+    which is checkpointed into the shared checkpoint folder when
+    ``materialize`` is set, so the events are scanned, joined and shuffled
+    once for all four outputs and a lost executor does not recompute them.
+    """
+    grain = usage_grain(enriched, HOUR)
+    if materialize:
+        checkpoint_root(enriched.sparkSession)
+        grain = grain.checkpoint(eager=True)
+    metrics = combined_bytes(grain, HOURLY_METRICS, HOUR).select(*METRIC_COLUMNS)
+    quota = users_over_quota(grain, HOUR).select(*QUOTA_REPORT_COLUMNS)
     return metrics, quota
 
 
@@ -82,13 +91,9 @@ def run_hour(
     use_utc(lake.sparkSession)
     rows = scan_hour(lake, hour)
     enriched = enrich(rows.select("timestamp", "id", "antenna_id", "bytes", "app"), users, ("email", "quota"))
-    enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        metrics, quota = hourly_results(enriched)
-        append(outputs.bytes_hourly, metrics, replay_safe, scope_keys=("timestamp", "type"))
-        append(outputs.user_quota_limit, quota, replay_safe, scope_keys=("timestamp",))
-    finally:
-        enriched.unpersist()
+    metrics, quota = hourly_results(enriched)
+    append(outputs.bytes_hourly, metrics, replay_safe, scope_keys=("timestamp", "type"))
+    append(outputs.user_quota_limit, quota, replay_safe, scope_keys=("timestamp",))
     write_partitioned(rows.select(*LAKE_COLUMNS), outputs.archive)
 
 
