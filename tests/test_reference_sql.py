@@ -10,12 +10,14 @@ import pytest
 
 from netmeter.plans import batch_reports, reference_sql, reference_sql_names
 from netmeter.plans import hourly_job, storage_jobs
+from netmeter.streaming import enrich_stream, lake_ingest
+from netmeter.streaming import reports as stream_reports
 
 from .compare import assert_same_bag, duck
 
 
 def report(name):
-    for module in (batch_reports, storage_jobs, hourly_job):
+    for module in (batch_reports, storage_jobs, hourly_job, lake_ingest, enrich_stream, stream_reports):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
