@@ -24,23 +24,25 @@ HOUR_SECONDS = 3600
 
 
 def next_hour_quota_forecast(enriched: DataFrame, lookback: int = 3) -> DataFrame:
-    """One row per user and forecast hour: forecast, flag and the actual outcome."""
+    """One row per user and forecast hour: forecast, flag and the actual outcome.
+
+    The forecast and the actual next-hour usage come from the same ordered
+    window over the user's hours, so no join is needed.
+    """
     usage = hourly_user_usage(enriched.where(F.col("quota").isNotNull())).where(F.col("usage").isNotNull())
     user = ["id", "email", "quota"]
     hour_s = F.unix_seconds("timestamp")
-    recent = (
-        Window.partitionBy(*user)
-        .orderBy(hour_s)
-        .rangeBetween(-(lookback - 1) * HOUR_SECONDS, 0)
-    )
+    ordered = Window.partitionBy(*user).orderBy(hour_s)
+    recent = ordered.rangeBetween(-(lookback - 1) * HOUR_SECONDS, 0)
+    next_hour = F.col("timestamp") + F.expr("INTERVAL 1 HOUR")
+    actual = F.when(F.lead("timestamp").over(ordered) == next_hour, F.lead("usage").over(ordered))
     forecast = usage.select(
         *user,
-        (F.col("timestamp") + F.expr("INTERVAL 1 HOUR")).alias("timestamp"),
+        next_hour.alias("timestamp"),
         (F.sum("usage").over(recent).cast("double") / F.lit(float(lookback))).alias("forecast_usage"),
+        actual.alias("actual_usage"),
     )
-    actual = usage.select(*user, "timestamp", F.col("usage").alias("actual_usage"))
-    joined = forecast.join(actual, on=[*user, "timestamp"], how="left")
-    return joined.select(
+    return forecast.select(
         "timestamp",
         "id",
         "email",

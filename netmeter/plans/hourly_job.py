@@ -16,8 +16,8 @@ is the default and ``replay_safe=True`` makes re-running an hour harmless.
 
 The backfill runs the same computation for every hour of the lake in one
 job (one scan, one join, one aggregation), writing the results partitioned
-by hour with dynamic overwrite, so a rerun replaces rather than repeats the
-hours it writes.
+by day with dynamic overwrite, so a rerun replaces rather than repeats the
+hours it writes; the archive keeps the lake's hour layout.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from netmeter.schemas import (
     LAKE_COLUMNS,
     METRIC_COLUMNS,
     METRIC_SCHEMA,
-    PARTITION_COLUMNS,
+
     QUOTA_REPORT_COLUMNS,
     QUOTA_REPORT_SCHEMA,
 )
@@ -114,9 +114,15 @@ def hourly_batch_job(
     return outputs.bytes_hourly.read()
 
 
-def _by_window_hour(df: DataFrame) -> DataFrame:
-    """Result rows with the UTC parts of their window start, for hour-partitioned storage."""
-    return df.select("*", *partition_parts("timestamp"))
+# The backfill stores its result tables by UTC day: it recomputes every hour
+# of each day it writes, so replacing whole days replaces exactly those hours
+# while keeping partitions (and files) few.
+DAY_COLUMNS = ("year", "month", "day")
+
+
+def _by_window_day(df: DataFrame) -> DataFrame:
+    """Result rows with the UTC day parts of their window start."""
+    return df.select("*", *[c for c in partition_parts("timestamp")][:3])
 
 
 def backfill(lake: DataFrame, users: DataFrame, root: str) -> None:
@@ -125,15 +131,15 @@ def backfill(lake: DataFrame, users: DataFrame, root: str) -> None:
     enriched = enrich(lake.select("timestamp", "id", "antenna_id", "bytes", "app"), users, ("email", "quota"))
     metrics, quota = hourly_results(enriched)
     root = root.rstrip("/")
-    write_partitioned(_by_window_hour(metrics), f"{root}/bytes_hourly")
-    write_partitioned(_by_window_hour(quota), f"{root}/user_quota_limit")
+    write_partitioned(_by_window_day(metrics), f"{root}/bytes_hourly", DAY_COLUMNS)
+    write_partitioned(_by_window_day(quota), f"{root}/user_quota_limit", DAY_COLUMNS)
     hours = lake.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull() & F.col("hour").isNotNull())
     write_partitioned(hours.select(*LAKE_COLUMNS), f"{root}/historical")
 
 
 def read_backfill(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The ``bytes_hourly`` and ``user_quota_limit`` rows written by ``backfill``."""
-    parts = [f"{c} int" for c in PARTITION_COLUMNS]
+    parts = [f"{c} int" for c in DAY_COLUMNS]
     metric_schema = ", ".join([f.simpleString().replace(":", " ") for f in METRIC_SCHEMA.fields] + parts)
     quota_schema = ", ".join([f.simpleString().replace(":", " ") for f in QUOTA_REPORT_SCHEMA.fields] + parts)
     root = root.rstrip("/")
