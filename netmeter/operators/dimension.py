@@ -80,3 +80,19 @@ def classify_feed(existing: DataFrame, feed: DataFrame) -> DataFrame:
         .otherwise(F.lit("changed"))
     )
     return matched.select("id", status.alias("status"), "sent_at", *ATTRIBUTES)
+
+
+def load_into(table, feed: DataFrame) -> DataFrame:
+    """Append the feed's new users to a dimension table (an ``AppendOnlyTable``).
+
+    Idempotent: a second load finds the ids present and appends nothing.
+    The rows to add are checkpointed before the append so the append never
+    reads the table it writes.  Returns the rows appended.
+    """
+    from netmeter.session import checkpoint_root
+
+    added = new_users(table.read(), feed)
+    checkpoint_root(feed.sparkSession)
+    added = added.checkpoint(eager=True)
+    table.append(added)
+    return added

@@ -27,22 +27,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from netmeter.functions.decode import decode_payload, event_fields
 from netmeter.functions.time import FIVE_MINUTES
 from netmeter.operators.enrich import sized_for_broadcast, user_side
-from netmeter.operators.feed import decode_events
 from netmeter.operators.metrics import FIVE_MINUTE_METRICS, Metric, users_over_quota
 from netmeter.schemas import METRIC_COLUMNS
 from netmeter.sinks.tables import AppendOnlyTable, replay_safe_append
-from netmeter.streaming.lake_ingest import start_lake_ingest
+from netmeter.streaming.lake_ingest import start_lake_ingest, start_quarantine
 from netmeter.streaming.queries import with_trigger
 
 WATERMARK_DELAY = "1 minute"
 
 
-def enriched_stream(messages: DataFrame, users: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    """Decoded feed events joined to their user rows (stateless stream-static join)."""
+def enriched_stream(
+    messages: DataFrame,
+    users: DataFrame,
+    attributes: Sequence[str] = (),
+    future_tolerance: str | None = None,
+) -> DataFrame:
+    """Decoded feed events joined to their user rows (stateless stream-static join).
+
+    ``future_tolerance`` (for example ``"1 hour"``) optionally drops events
+    stamped further than that after their broker time, such as epoch
+    milliseconds read as seconds, which would otherwise push the watermark
+    past all real data.  It is off by default.
+    """
     dimension = sized_for_broadcast(user_side(users, attributes))
-    return decode_events(messages).join(dimension, on="id", how="inner")
+    decoded = messages.select(F.col("timestamp").alias("broker_time"), decode_payload("value").alias("e")).select(
+        "broker_time", *event_fields("e")
+    )
+    if future_tolerance:
+        decoded = decoded.where(
+            F.col("timestamp").isNull() | (F.col("timestamp") <= F.col("broker_time") + F.expr(f"INTERVAL {future_tolerance}"))
+        )
+    return decoded.drop("broker_time").join(dimension, on="id", how="inner")
 
 
 def windowed_totals(
@@ -104,10 +122,24 @@ def start_speed_layer(
     metrics_sink: str | AppendOnlyTable,
     checkpoint_root: str,
     trigger: Mapping | None = None,
+    alerts_sink: str | AppendOnlyTable | None = None,
+    quarantine_path: str | None = None,
+    future_tolerance: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start the lake ingest and the five-minute metrics query; return both."""
+    """Start the lake ingest and the five-minute metrics query; return all queries started.
+
+    Optional extras, each its own query with its own checkpoint: hourly
+    quota alerts (``alerts_sink``) and a quarantine table of messages that
+    do not decode into a complete event (``quarantine_path``).
+    """
+    root = checkpoint_root.rstrip("/")
     dimension = users() if callable(users) else users
-    lake = start_lake_ingest(messages, lake_root, trigger, query_name=None)
-    totals = windowed_totals(enriched_stream(messages, dimension))
-    metrics = start_table_writer(totals.select(*METRIC_COLUMNS), metrics_sink, f"{checkpoint_root.rstrip('/')}/metrics", trigger)
-    return [lake, metrics]
+    queries = [start_lake_ingest(messages, lake_root, trigger)]
+    totals = windowed_totals(enriched_stream(messages, dimension, (), future_tolerance))
+    queries.append(start_table_writer(totals.select(*METRIC_COLUMNS), metrics_sink, f"{root}/metrics", trigger))
+    if alerts_sink is not None:
+        alerts = quota_alerts(enriched_stream(messages, dimension, ("email", "quota"), future_tolerance))
+        queries.append(start_table_writer(alerts, alerts_sink, f"{root}/alerts", trigger, scope_keys=("timestamp",)))
+    if quarantine_path is not None:
+        queries.append(start_quarantine(messages, quarantine_path, f"{root}/quarantine", trigger))
+    return queries

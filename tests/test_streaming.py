@@ -65,13 +65,19 @@ def step_tables(steps, extra=()):
     return out
 
 
-def run_live(spark, step_files, users, root):
+def run_live(spark, step_files, users, root, **extras):
     """Feed one file per broker minute into a running speed layer, as a live feed would arrive."""
     src = os.path.join(root, "incoming")
     os.makedirs(src)
     messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
     queries = speed_layer.start_speed_layer(
-        spark, messages, users, os.path.join(root, "lake"), os.path.join(root, "metrics"), os.path.join(root, "ckpt")
+        spark,
+        messages,
+        users,
+        os.path.join(root, "lake"),
+        os.path.join(root, "metrics"),
+        os.path.join(root, "ckpt"),
+        **extras,
     )
     try:
         for i, table in enumerate(step_files):
@@ -142,3 +148,36 @@ def test_lake_ingest_restart_writes_each_message_once(spark, odd):
     assert lake.count() == feed.num_rows
     expected = replay.decode_messages(tables.read_messages(spark, odd)).select("timestamp", "id", "antenna_id", "bytes", "app")
     assert Counter(spark_rows(lake.select("timestamp", "id", "antenna_id", "bytes", "app"))) == Counter(spark_rows(expected))
+
+
+def test_live_quota_alerts_and_quarantine(spark):
+    root = tempfile.mkdtemp(prefix="netmeter-test-", dir="/tmp")
+    users = spark.createDataFrame([("u1", "one", "one@example.com", 100)], USER_SCHEMA)
+    steps = LATE_DATA_STEPS + [[(at(11, 2), "u1", 5)]]
+    tables_ = step_tables(steps, extra=[b"not json", b'{"timestamp":1704103200,"id":"u1"}'])
+    run_live(
+        spark,
+        tables_,
+        users,
+        root,
+        alerts_sink=os.path.join(root, "alerts"),
+        quarantine_path=os.path.join(root, "quarantine"),
+    )
+    alerts = spark.read.parquet(os.path.join(root, "alerts"))
+    dump = spark.createDataFrame(pa.concat_tables(tables_).to_pylist(), MESSAGE_SCHEMA)
+    expected = replay.stream_quota_alerts(dump, users, replay.StreamRule(window="1 hour"))
+    assert Counter(spark_rows(alerts.select("email", "usage", "quota", "timestamp"))) == Counter(spark_rows(expected))
+    assert [(r["usage"], r["quota"]) for r in alerts.collect()] == [(1137, 100)]
+    quarantine = spark.read.parquet(os.path.join(root, "quarantine")).collect()
+    assert sorted(r["problem"] for r in quarantine) == ["incomplete", "unparseable"]
+
+
+def test_future_tolerance_keeps_watermark_on_real_time(spark):
+    root = tempfile.mkdtemp(prefix="netmeter-test-", dir="/tmp")
+    users = spark.createDataFrame([("u1", "one", "one@example.com", 100)], USER_SCHEMA)
+    # A made-up event stamped in epoch milliseconds, read as a far-future second.
+    far = [b'{"timestamp":1704103200000,"id":"u1","antenna_id":"n1","bytes":1,"app":"chat"}']
+    tables_ = step_tables(LATE_DATA_STEPS, extra=far)
+    live = run_live(spark, tables_, users, root, future_tolerance="1 hour")
+    by_type = {(r["type"], r["timestamp"].hour, r["timestamp"].minute): r["value"] for r in live.collect()}
+    assert by_type[("user_bytes_total", 10, 0)] == 130
