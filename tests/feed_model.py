@@ -1,4 +1,4 @@
-"""Plain-Python models of the feed rules, used as brute-force references.
+"""Plain-Python models of the feed rules, used as brute-force models.
 
 ``decode`` reads one payload the way the speed layer must; ``run_stream``
 walks the feed one broker minute at a time and applies the watermark rule

@@ -1,4 +1,4 @@
-"""Feed decoding and the streaming rule against plain-Python references."""
+"""Feed decoding and the streaming rule against plain-Python models."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def _messages(folder):
 
 
 @pytest.mark.parametrize("scale", ["odd", "medium"])
-def test_decode_matches_python_reference(spark, request, scale):
+def test_decode_matches_python_model(spark, request, scale):
     folder = request.getfixturevalue(scale)
     decoded = feed.decode_messages(tables.read_messages(spark, folder))
     got = Counter(
@@ -82,10 +82,7 @@ def test_stream_replay_matches_minute_by_minute_model(spark, request, scale, met
     folder = request.getfixturevalue(scale)
     users = tables.read_users(spark, folder)
     counts = Counter(r["id"] for r in users.select("id").collect() if r["id"] is not None)
-    msgs = [
-        (int(m["timestamp"].timestamp() * 1_000_000) if m["timestamp"] else None, m["value"]) for m in _messages(folder)
-    ]
-    # Broker times are whole microseconds; rebuild them exactly from the table.
+    # Broker times are whole microseconds; read them exactly from the table.
     exact = (
         tables.read_messages(spark, folder)
         .select(F.unix_micros("timestamp").alias("t"), "partition", "offset")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from netmeter.plans import batch_reports, reference_sql, reference_sql_names
+from netmeter.plans import batch_reports, sql_statement, sql_statement_names
 from netmeter.plans import hourly_job, storage_jobs
 from netmeter.streaming import enrich_stream, lake_ingest
 from netmeter.streaming import reports as stream_reports
@@ -23,9 +23,9 @@ def report(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", sql_statement_names())
 @pytest.mark.parametrize("scale", ["odd", "medium"])
 def test_report_matches_sql(spark, request, scale, name):
     folder = request.getfixturevalue(scale)
     df = report(name)(spark, folder)
-    assert_same_bag(df, duck(folder), reference_sql(name))
+    assert_same_bag(df, duck(folder), sql_statement(name))

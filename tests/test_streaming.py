@@ -94,6 +94,7 @@ def run_live(spark, step_files, users, root, **extras):
 
 def test_live_stream_drops_late_rows_like_the_replay(spark):
     root = tempfile.mkdtemp(prefix="netmeter-test-", dir="/tmp")
+    # A made-up user for the made-up feed.
     users = spark.createDataFrame([("u1", "one", "one@example.com", 100)], USER_SCHEMA)
     steps = step_tables(LATE_DATA_STEPS, extra=[b"not json"])
     live = run_live(spark, steps, users, root)
