@@ -125,13 +125,28 @@ def start_speed_layer(
     alerts_sink: str | AppendOnlyTable | None = None,
     quarantine_path: str | None = None,
     future_tolerance: str | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the lake ingest and the five-minute metrics query; return all queries started.
 
     Optional extras, each its own query with its own checkpoint: hourly
     quota alerts (``alerts_sink``) and a quarantine table of messages that
     do not decode into a complete event (``quarantine_path``).
+    ``state_partitions`` sets the number of state-store partitions of the
+    aggregations; it is fixed by a query's first run and kept in its
+    checkpoint, so it should be sized for the expected number of open
+    windows and keys before the first start.
     """
+    if state_partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            return start_speed_layer(
+                spark, messages, users, lake_root, metrics_sink, checkpoint_root, trigger,
+                alerts_sink, quarantine_path, future_tolerance, None,
+            )
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     root = checkpoint_root.rstrip("/")
     dimension = users() if callable(users) else users
     queries = [start_lake_ingest(messages, lake_root, trigger)]
