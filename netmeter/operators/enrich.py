@@ -9,7 +9,12 @@ Join strategy.  The dimension is broadcast only after its size has been
 measured and found below the session's broadcast threshold
 (``spark.sql.autoBroadcastJoinThreshold``).  Beyond that it is a shuffle join,
 and adaptive execution splits the partition of a hot id (a gateway account can
-hold a large share of all events) into several tasks.
+hold a large share of all events) into several tasks; the join is pinned to
+sort-merge so that a small file estimate cannot broadcast a dimension whose
+measured size is over the limit.  Where adaptive
+execution does not run (streaming micro-batches), known hot ids can be salted:
+their events are spread over ``salt_buckets`` keys and only their dimension
+rows are replicated once per bucket, so the result is unchanged.
 """
 
 from __future__ import annotations
@@ -59,11 +64,11 @@ def measured_size_bytes(df: DataFrame) -> int:
 
 
 def sized_for_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """``F.broadcast(df)`` when its measured size is within ``limit``, else ``df``."""
+    """``F.broadcast(df)`` when its measured size is within ``limit``, else ``df`` for a sort-merge join."""
     limit = broadcast_threshold(df) if limit is None else limit
     if limit is not None and limit > 0 and measured_size_bytes(df) <= limit:
         return F.broadcast(df)
-    return df
+    return df.hint("merge")
 
 
 def user_side(users: DataFrame, attributes: Sequence[str] = USER_ATTRIBUTES) -> DataFrame:
@@ -71,21 +76,49 @@ def user_side(users: DataFrame, attributes: Sequence[str] = USER_ATTRIBUTES) ->
     return users.select("id", *attributes).where(F.col("id").isNotNull())
 
 
+SALT = "_salt"
+
+
+def salted_join(events: DataFrame, dimension: DataFrame, hot_ids: Sequence[str], salt_buckets: int) -> DataFrame:
+    """Inner join on ``id`` with the events of ``hot_ids`` spread over ``salt_buckets`` tasks.
+
+    A hot id's events get a salt from a hash of their content; its dimension
+    rows are repeated once per salt value.  Every other id keeps salt 0, so
+    each event still meets each of its user rows exactly once.
+    """
+    hot = F.col("id").isin(list(hot_ids))
+    content = F.xxhash64(*[F.col(c) for c in events.columns])
+    salted_events = events.withColumn(SALT, F.when(hot, F.pmod(content, F.lit(salt_buckets))).otherwise(F.lit(0)))
+    spread = F.when(hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dimension = dimension.withColumn(SALT, F.explode(spread))
+    return salted_events.join(salted_dimension, on=["id", SALT], how="inner").drop(SALT)
+
+
 def enrich(
     events: DataFrame,
     users: DataFrame,
     attributes: Sequence[str] = USER_ATTRIBUTES,
     broadcast_limit: int | None = None,
+    hot_ids: Sequence[str] = (),
+    salt_buckets: int = 16,
 ) -> DataFrame:
     """Inner-join events to their user rows on ``id``.
 
     Output: the event columns in their order, then ``attributes``.  Works on
     batch and streaming events alike (a stream-static join is stateless).
+    ``hot_ids`` (for example from ``hot_user_ids``) are salted when the
+    dimension is too large to broadcast.
     """
     dimension = user_side(users, attributes)
-    if not events.isStreaming:
-        dimension = sized_for_broadcast(dimension, broadcast_limit)
-    joined = events.join(dimension, on="id", how="inner")
+    limit = broadcast_threshold(dimension) if broadcast_limit is None else broadcast_limit
+    small = limit > 0 and measured_size_bytes(dimension) <= limit
+    if small:
+        joined = events.join(F.broadcast(dimension), on="id", how="inner")
+    elif hot_ids:
+        joined = salted_join(events, dimension.hint("merge"), hot_ids, salt_buckets)
+    else:
+        # A sort-merge join: its partitions of hot ids are split by adaptive execution.
+        joined = events.join(dimension.hint("merge"), on="id", how="inner")
     event_cols = [c for c in events.columns if c != "id"]
     ordered = [c for c in EVENT_COLUMNS if c in events.columns] + [c for c in event_cols if c not in EVENT_COLUMNS]
     return joined.select(*ordered, *attributes)

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netmeter.functions.decode import decode_payload, event_fields
 from netmeter.functions.time import FIVE_MINUTES
-from netmeter.operators.enrich import sized_for_broadcast, user_side
+from netmeter.operators.enrich import enrich
 from netmeter.operators.metrics import FIVE_MINUTE_METRICS, Metric, users_over_quota
 from netmeter.schemas import METRIC_COLUMNS
 from netmeter.sinks.tables import AppendOnlyTable, replay_safe_append
@@ -44,15 +44,16 @@ def enriched_stream(
     users: DataFrame,
     attributes: Sequence[str] = (),
     future_tolerance: str | None = None,
+    hot_ids: Sequence[str] = (),
 ) -> DataFrame:
     """Decoded feed events joined to their user rows (stateless stream-static join).
 
     ``future_tolerance`` (for example ``"1 hour"``) optionally drops events
     stamped further than that after their broker time, such as epoch
     milliseconds read as seconds, which would otherwise push the watermark
-    past all real data.  It is off by default.
+    past all real data.  It is off by default.  ``hot_ids`` are salted in
+    the join when the dimension is too large to broadcast.
     """
-    dimension = sized_for_broadcast(user_side(users, attributes))
     decoded = messages.select(F.col("timestamp").alias("broker_time"), decode_payload("value").alias("e")).select(
         "broker_time", *event_fields("e")
     )
@@ -60,7 +61,7 @@ def enriched_stream(
         decoded = decoded.where(
             F.col("timestamp").isNull() | (F.col("timestamp") <= F.col("broker_time") + F.expr(f"INTERVAL {future_tolerance}"))
         )
-    return decoded.drop("broker_time").join(dimension, on="id", how="inner")
+    return enrich(decoded.drop("broker_time"), users, attributes, hot_ids=hot_ids)
 
 
 def windowed_totals(
