@@ -31,6 +31,17 @@ def decode_payload(value: Column | str) -> Column:
     return F.from_json(col.cast("string"), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
 
 
+def decoded_columns(value: Column | str) -> Column:
+    """A generator that turns each payload into the five event columns, decoding it once.
+
+    Used as ``df.select(..., decoded_columns("value"))``.  Decoding in a
+    generator keeps later filters on the event fields above it, so the
+    optimiser cannot copy the JSON parse into each predicate that references
+    a field.
+    """
+    return F.inline(F.array(decode_payload(value)))
+
+
 def event_fields(struct: Column | str = DECODED) -> list[Column]:
     """The five event columns of a decoded struct, in schema order."""
     col = F.col(struct) if isinstance(struct, str) else struct

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netmeter.functions.decode import DECODED, decode_payload, event_fields, missing_fields
+from netmeter.functions.decode import decoded_columns, missing_fields
 from netmeter.schemas import EVENT_COLUMNS
 
 POSITION = ["topic", "partition", "offset"]
@@ -18,18 +18,17 @@ POSITION = ["topic", "partition", "offset"]
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """The five event fields of every message, nothing else (the lake's input)."""
-    return messages.select(decode_payload("value").alias(DECODED)).select(*event_fields(DECODED))
+    return messages.select(decoded_columns("value"))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each message's position and decoded event, one row per message.
 
-    ``keep`` names further message columns to carry (``key``, broker time).
+    ``keep`` names further message columns to carry (``key``, ``value``);
+    the broker ``timestamp`` is carried as ``msg_timestamp``.
     """
     carried = [F.col(c).alias(f"msg_{c}") if c == "timestamp" else F.col(c) for c in keep]
-    return messages.select(*POSITION, *carried, decode_payload("value").alias(DECODED)).select(
-        *POSITION, *[c if c != "timestamp" else "msg_timestamp" for c in keep], *event_fields(DECODED)
-    )
+    return messages.select(*POSITION, *carried, decoded_columns("value"))
 
 
 def message_validation(messages: DataFrame) -> DataFrame:

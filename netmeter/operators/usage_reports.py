@@ -90,11 +90,13 @@ def distinct_users_per_antenna(enriched: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_per_antenna(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_users_per_antenna(enriched: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per antenna and hour.
 
     The sketch is mergeable, so it is built map-side and only sketches are
     shuffled; the estimate is floored at 1 since every group has a user.
+    A relative standard deviation of 2% keeps each sketch at a few kilobytes
+    while a 10% error stays several standard deviations away.
     """
     return (
         _timed(enriched)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netmeter.functions.decode import decode_payload, event_fields
+from netmeter.functions.decode import decoded_columns
 from netmeter.functions.time import FIVE_MINUTES
 from netmeter.operators.enrich import enrich
 from netmeter.operators.metrics import FIVE_MINUTE_METRICS, Metric, users_over_quota
@@ -54,9 +54,7 @@ def enriched_stream(
     past all real data.  It is off by default.  ``hot_ids`` are salted in
     the join when the dimension is too large to broadcast.
     """
-    decoded = messages.select(F.col("timestamp").alias("broker_time"), decode_payload("value").alias("e")).select(
-        "broker_time", *event_fields("e")
-    )
+    decoded = messages.select(F.col("timestamp").alias("broker_time"), decoded_columns("value"))
     if future_tolerance:
         decoded = decoded.where(
             F.col("timestamp").isNull() | (F.col("timestamp") <= F.col("broker_time") + F.expr(f"INTERVAL {future_tolerance}"))
