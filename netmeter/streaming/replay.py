@@ -16,9 +16,10 @@ aggregations:
 4. a window is written once the final watermark reaches its end; later
    windows stay open and unwritten.
 
-The per-batch watermark is a running maximum over one row per broker minute:
-that table grows with the stream's duration, not with its volume, and is
-joined back to the rows by broadcast after its size has been checked.
+The per-batch watermark is a running maximum over one row per broker minute,
+computed as a prefix maximum within each day and then across days; the
+table grows with the stream's duration, not with its volume, and is joined
+back to the rows by broadcast after its size has been checked.
 These reports show what the live layer loses to late data, reconcile it
 with the batch layer and back-test a choice of delay.
 """
@@ -70,20 +71,31 @@ def batch_watermarks(joined: DataFrame, rule: StreamRule = StreamRule()) -> Data
     """Per micro-batch: the latest joined event time and the watermark in force at its start.
 
     One row per broker minute with joined rows, so the table grows with the
-    stream's duration only; it is checkpointed into the shared checkpoint
-    folder, which cuts its lineage and lets the final watermark and the
-    per-row lookup reuse it without another pass over the feed.
+    stream's duration only.  It is built in one pass over the feed and
+    checkpointed into the shared checkpoint folder, which cuts its lineage
+    and lets the prefix maximum, the final watermark and the per-row lookup
+    reuse it without another pass.
     """
+    checkpoint_root(joined.sparkSession)
     per_batch = (
         joined.where(F.col("timestamp").isNotNull())
         .groupBy("batch")
         .agg(F.max(F.unix_micros("timestamp")).alias("latest_us"))
+        .withColumn("day", F.window("batch", "1 day").start)
+        .checkpoint(eager=True)
     )
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    # A two-level prefix maximum: within each day over its batches, then
+    # across days over one row per day, so no step orders the whole table.
+    in_day = Window.partitionBy("day").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    per_batch = per_batch.withColumn("before_in_day", F.max("latest_us").over(in_day))
+    days = per_batch.groupBy("day").agg(F.max("latest_us").alias("day_latest"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("day", F.max("day_latest").over(earlier_days).alias("before_day"))
+    per_batch = per_batch.join(sized_for_broadcast(days), on="day", how="inner")
     delay = _interval_micros(rule.delay)
-    watermark = F.greatest(F.max("latest_us").over(earlier) - F.lit(delay), F.lit(0))
-    marks = per_batch.select("batch", "latest_us", F.coalesce(watermark, F.lit(0)).alias("watermark_us"))
-    checkpoint_root(joined.sparkSession)
+    latest_before = F.greatest(F.col("before_in_day"), F.col("before_day"))
+    watermark = F.coalesce(F.greatest(latest_before - F.lit(delay), F.lit(0)), F.lit(0))
+    marks = per_batch.select("batch", "latest_us", watermark.alias("watermark_us"))
     return marks.checkpoint(eager=True)
 
 
