@@ -95,7 +95,9 @@ def batch_watermarks(joined: DataFrame, rule: StreamRule = StreamRule()) -> Data
     delay = _interval_micros(rule.delay)
     latest_before = F.greatest(F.col("before_in_day"), F.col("before_day"))
     watermark = F.coalesce(F.greatest(latest_before - F.lit(delay), F.lit(0)), F.lit(0))
-    marks = per_batch.select("batch", "latest_us", watermark.alias("watermark_us"))
+    marks = per_batch.select(
+        "batch", "latest_us", latest_before.alias("latest_before_us"), watermark.alias("watermark_us")
+    )
     return marks.checkpoint(eager=True)
 
 
@@ -196,3 +198,45 @@ def stream_batch_reconciliation(messages: DataFrame, users: DataFrame, rule: Str
         stream_value.alias("stream_value"),
         (F.col("batch_value") - stream_value).alias("difference"),
     )
+
+
+def delay_backtest(
+    messages: DataFrame, users: DataFrame, delays_minutes: Sequence[int] = (1, 2, 5, 10, 30), window: str = FIVE_MINUTES
+) -> DataFrame:
+    """How many joined events and bytes the speed layer would drop under each watermark delay.
+
+    The latest event time before each micro-batch does not depend on the
+    delay, so every candidate is judged in the same single pass: a row is
+    dropped under delay ``d`` when its window ends at or before that latest
+    time minus ``d``.
+    """
+    joined = joined_feed(messages, users, (), StreamRule(window=window))
+    marks = batch_watermarks(joined, StreamRule(window=window))
+    lookup = sized_for_broadcast(marks.select("batch", "latest_before_us"))
+    rows = joined.where(F.col("timestamp").isNotNull()).join(lookup, on="batch", how="inner")
+    end_us = F.unix_micros(F.window("timestamp", window).end)
+    aggregates = [F.count(F.lit(1)).alias("events"), F.sum("bytes").alias("bytes")]
+    for d in delays_minutes:
+        dropped = F.coalesce(end_us <= F.col("latest_before_us") - F.lit(d * 60_000_000), F.lit(False))
+        aggregates.append(F.count(F.when(dropped, F.lit(1))).alias(f"n{d}"))
+        aggregates.append(F.sum(F.when(dropped, F.col("bytes"))).alias(f"b{d}"))
+    totals = rows.agg(*aggregates)
+    per_delay = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(d).alias("delay_minutes"),
+                    F.col(f"n{d}").alias("dropped_events"),
+                    F.coalesce(F.col(f"b{d}"), F.lit(0)).alias("dropped_bytes"),
+                )
+                for d in delays_minutes
+            ]
+        )
+    )
+    return totals.select("events", "bytes", per_delay.alias("d")).select(
+        F.col("d.delay_minutes").alias("delay_minutes"),
+        F.col("events").alias("joined_events"),
+        F.col("d.dropped_events").alias("dropped_events"),
+        F.try_divide(F.col("d.dropped_events").cast("double"), F.col("events").cast("double")).alias("dropped_share"),
+        F.col("d.dropped_bytes").alias("dropped_bytes"),
+    )

@@ -55,3 +55,8 @@ def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def speed_layer_job(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics table of the speed layer over the whole feed (all three metrics)."""
     return speed_layer_metrics(spark, folder)
+
+
+def watermark_delay_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined events and bytes the speed layer would drop under delays of 1 to 30 minutes."""
+    return replay.delay_backtest(*_inputs(spark, folder))
