@@ -29,7 +29,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned scratch tables.
 
     Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (a local session) a new folder is made and registered with the context.
+    and the session is local (tests, a laptop) a new folder is made and
+    registered with the context; a cluster session without it is refused,
+    since a machine-local folder is not shared by the executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -40,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="netmeter-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
