@@ -65,7 +65,8 @@ def _outputs(spark: SparkSession, args: argparse.Namespace) -> hourly_job.Hourly
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = use_utc(SparkSession.builder.appName(f"netmeter-{args.command}").getOrCreate())
+    builder = SparkSession.builder.appName(f"netmeter-{args.command}").config("spark.ui.enabled", "false")
+    spark = use_utc(builder.getOrCreate())
     folder = args.warehouse
     if args.command == "hourly":
         lake, users = tables.read_lake(spark, folder), tables.read_users(spark, folder)
