@@ -15,8 +15,9 @@ decoded once instead of once per metric.  Each query has its own checkpoint,
 so a restart resumes without losing open windows or repeating written rows.
 
 The dimension side of the join is re-read by Spark for every micro-batch
-when it comes from JDBC (or from files re-listed per batch), so user changes
-apply to new events; it is broadcast only after its size has been checked.
+when it comes from JDBC, so user changes apply to new events (a Parquet
+dimension is listed once, when the query starts); it is broadcast only after
+its size has been checked.
 """
 
 from __future__ import annotations
