@@ -6,6 +6,8 @@
     python -m netmeter compact  --warehouse DIR --out DIR
     python -m netmeter ingest   --warehouse DIR --out DIR          (stream a stored feed into a lake)
     python -m netmeter report   --warehouse DIR --name NAME --out DIR
+    python -m netmeter speed-layer --warehouse DIR --out DIR --bootstrap HOST:PORT --topic TOPIC
+                                   [--state-partitions N] [--future-tolerance "1 hour"]
 
 ``--jdbc-url`` / ``--jdbc-user-env`` / ``--jdbc-password-env`` send the hourly
 results to JDBC tables instead of Parquet; the credentials are read from the
@@ -25,7 +27,8 @@ from netmeter.schemas import METRIC_SCHEMA, QUOTA_REPORT_SCHEMA
 from netmeter.session import use_utc
 from netmeter.sinks.tables import JdbcTable
 from netmeter.sources import tables
-from netmeter.streaming import lake_ingest
+from netmeter.sources import feed as feed_source
+from netmeter.streaming import lake_ingest, speed_layer
 
 log = logging.getLogger("netmeter")
 
@@ -33,7 +36,7 @@ log = logging.getLogger("netmeter")
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="netmeter", description="Network-usage batch jobs and reports.")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("hourly", "backfill", "archive", "compact", "ingest", "report"):
+    for name in ("hourly", "backfill", "archive", "compact", "ingest", "report", "speed-layer"):
         cmd = sub.add_parser(name)
         cmd.add_argument("--warehouse", required=True, help="folder holding the input tables")
         cmd.add_argument("--out", required=True, help="folder (or table root) to write to")
@@ -46,6 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.choices["hourly"].add_argument("--jdbc-password-env", default="NETMETER_JDBC_PASSWORD")
     sub.choices["archive"].add_argument("--hour", action="append", required=True)
     sub.choices["report"].add_argument("--name", required=True)
+    speed = sub.choices["speed-layer"]
+    speed.add_argument("--bootstrap", required=True, help="Kafka bootstrap servers")
+    speed.add_argument("--topic", required=True)
+    speed.add_argument("--state-partitions", type=int)
+    speed.add_argument("--future-tolerance")
     return parser
 
 
@@ -85,6 +93,22 @@ def main(argv: list[str] | None = None) -> None:
         if report is None or args.name.startswith("_"):
             raise SystemExit(f"unknown report {args.name!r}")
         report(spark, folder).write.mode("overwrite").parquet(args.out)
+    elif args.command == "speed-layer":
+        out = args.out.rstrip("/")
+        messages = feed_source.kafka_feed(spark, args.bootstrap, args.topic)
+        speed_layer.start_speed_layer(
+            spark,
+            messages,
+            tables.read_users(spark, folder),
+            lake_root=f"{out}/lake",
+            metrics_sink=f"{out}/bytes",
+            checkpoint_root=f"{out}/checkpoints",
+            alerts_sink=f"{out}/user_quota_alerts",
+            quarantine_path=f"{out}/quarantine",
+            future_tolerance=args.future_tolerance,
+            state_partitions=args.state_partitions,
+        )
+        spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

@@ -67,6 +67,7 @@ def local_session(app_name: str = "netmeter", cores: str = "*", shuffle_partitio
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", os.environ.get("NETMETER_DRIVER_MEMORY", "8g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )

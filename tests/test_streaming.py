@@ -182,3 +182,34 @@ def test_future_tolerance_keeps_watermark_on_real_time(spark):
     live = run_live(spark, tables_, users, root, future_tolerance="1 hour")
     by_type = {(r["type"], r["timestamp"].hour, r["timestamp"].minute): r["value"] for r in live.collect()}
     assert by_type[("user_bytes_total", 10, 0)] == 130
+
+
+def test_speed_layer_restart_keeps_open_windows(spark):
+    root = tempfile.mkdtemp(prefix="netmeter-test-", dir="/tmp")
+    # A made-up user for the made-up feed.
+    users = spark.createDataFrame([("u1", "one", "one@example.com", 100)], USER_SCHEMA)
+    steps = step_tables(LATE_DATA_STEPS)
+    src = os.path.join(root, "incoming")
+    os.makedirs(src)
+    paths = [os.path.join(root, p) for p in ("lake", "metrics", "ckpt")]
+
+    def start():
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
+        return speed_layer.start_speed_layer(spark, messages, users, *paths)
+
+    queries = start()
+    for i, table in enumerate(steps):
+        if i == 3:
+            for q in queries:
+                q.stop()
+            queries = start()
+        pq.write_table(table, os.path.join(src, f"minute-{i:05d}.parquet"))
+        for q in queries:
+            q.processAllAvailable()
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+    metrics = spark.read.parquet(paths[1]).where("type = 'user_bytes_total'")
+    assert sorted((r["timestamp"].minute, r["value"]) for r in metrics.collect()) == [(0, 130), (5, 3)]
+    lake = lake_ingest.read_lake_root(spark, paths[0])
+    assert lake.count() == sum(t.num_rows for t in steps)
