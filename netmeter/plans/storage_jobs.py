@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netmeter.functions.time import LakeHour, partition_parts
 from netmeter.operators import dimension
 from netmeter.operators.feed import decode_events
+from netmeter.paths import local_path
 from netmeter.schemas import EVENT_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA
 from netmeter.session import scratch_folder, use_utc
 from netmeter.sinks.parquet import read_partitioned, write_partitioned
@@ -89,11 +90,11 @@ def dimension_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def files_per_partition(path: str) -> dict[str, int]:
-    """Number of data files in each leaf partition folder under ``path`` (local or mounted paths)."""
+    """Number of data files in each leaf partition folder under a local ``path``."""
     import os
 
     counts: dict[str, int] = {}
-    for root, _dirs, files in os.walk(path):
+    for root, _dirs, files in os.walk(local_path(path) or path):
         data = [f for f in files if f.endswith(".parquet")]
         if data:
             counts[os.path.relpath(root, path)] = len(data)

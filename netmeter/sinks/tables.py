@@ -22,6 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from netmeter.paths import local_path
 from netmeter.session import checkpoint_root
 
 
@@ -44,8 +45,9 @@ class ParquetAppendTable(AppendOnlyTable):
         self.spark, self.path, self.schema = spark, path, schema
 
     def _exists(self) -> bool:
-        if "://" not in self.path:
-            return os.path.exists(self.path)
+        local = local_path(self.path)
+        if local is not None:
+            return os.path.exists(local)
         try:
             self.spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
             return True

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netmeter.paths import local_path
 from netmeter.schemas import MESSAGE_SCHEMA
 from netmeter.session import use_utc
 
@@ -53,8 +54,11 @@ def message_files(
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    single = os.path.join(folder, f"{name}.parquet")
-    if os.path.isfile(single):
+    folder = folder.rstrip("/")
+    single = f"{folder}/{name}.parquet"
+    local = local_path(single)
+    if local is not None and os.path.isfile(local):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    path = single if os.path.isdir(single) else os.path.join(folder, name)
-    return reader.parquet(path)
+    if local is None or os.path.isdir(local):
+        return reader.parquet(single)
+    return reader.parquet(f"{folder}/{name}")

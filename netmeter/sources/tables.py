@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netmeter import schemas
+from netmeter.paths import local_path
 from netmeter.session import use_utc
 
 DEVICE_MESSAGES = "device_messages"
@@ -29,7 +30,8 @@ def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in ``folder``: ``<name>.parquet`` if present, else ``<name>``."""
     folder = folder.rstrip("/")
     candidate = f"{folder}/{name}.parquet"
-    if "://" in folder or os.path.exists(candidate):
+    local = local_path(candidate)
+    if local is None or os.path.exists(local):
         return candidate
     return f"{folder}/{name}"
 
