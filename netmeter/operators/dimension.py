@@ -71,7 +71,7 @@ def classify_feed(existing: DataFrame, feed: DataFrame) -> DataFrame:
     same = F.col("dim_name").eqNullSafe(F.col("name")) & F.col("dim_email").eqNullSafe(F.col("email")) & F.col(
         "dim_quota"
     ).eqNullSafe(F.col("quota"))
-    matched = latest.join(dim, on="id", how="left").groupBy("id", *ATTRIBUTES, "sent_at").agg(
+    matched = latest.join(sized_for_broadcast(dim), on="id", how="left").groupBy("id", *ATTRIBUTES, "sent_at").agg(
         F.max("present").alias("present"), F.max(F.when(F.col("present") == 1, same.cast("int"))).alias("same")
     )
     status = (
