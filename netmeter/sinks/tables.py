@@ -66,7 +66,13 @@ class ParquetAppendTable(AppendOnlyTable):
 
 
 class JdbcTable(AppendOnlyTable):
-    """A table reached over JDBC; credentials travel in ``properties`` and are never logged."""
+    """A table reached over JDBC; credentials travel in ``properties`` and are never logged.
+
+    ``write_partitions`` caps the number of concurrent connections of an
+    append and ``batch_size`` the rows per insert batch.  Some databases
+    cannot compare long text columns in a pushed filter, so predicate
+    pushdown of reads can be switched off.
+    """
 
     def __init__(
         self,
@@ -75,19 +81,40 @@ class JdbcTable(AppendOnlyTable):
         table: str,
         schema: T.StructType,
         properties: Mapping[str, str] | None = None,
+        write_partitions: int | None = None,
+        batch_size: int = 10_000,
+        push_down_predicate: bool = True,
     ):
         self.spark, self.url, self.table, self.schema = spark, url, table, schema
         self.properties = dict(properties or {})
+        self.write_partitions, self.batch_size = write_partitions, batch_size
+        self.push_down_predicate = push_down_predicate
 
     def __repr__(self) -> str:
         return f"JdbcTable({self.table!r})"
 
     def read(self) -> DataFrame:
-        df = self.spark.read.jdbc(self.url, self.table, properties=self.properties)
+        reader = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table)
+        reader = reader.option("pushDownPredicate", str(self.push_down_predicate).lower())
+        for key, value in self.properties.items():
+            reader = reader.option(key, value)
+        df = reader.load()
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     def append(self, df: DataFrame) -> None:
-        df.select(*self.schema.fieldNames()).write.jdbc(self.url, self.table, mode="append", properties=self.properties)
+        writer = (
+            df.select(*self.schema.fieldNames())
+            .write.format("jdbc")
+            .mode("append")
+            .option("url", self.url)
+            .option("dbtable", self.table)
+            .option("batchsize", str(self.batch_size))
+        )
+        if self.write_partitions:
+            writer = writer.option("numPartitions", str(self.write_partitions))
+        for key, value in self.properties.items():
+            writer = writer.option(key, value)
+        writer.save()
 
 
 def replay_safe_append(table: AppendOnlyTable, rows: DataFrame, scope_keys: Sequence[str] = ()) -> DataFrame:
