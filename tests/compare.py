@@ -57,26 +57,37 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list
     return names, rows
 
 
-def _norm(v, digits: int = 9):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.{digits}g}")
+def _norm(v):
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
 
 
-def assert_same_bag(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 9) -> int:
+def _key(row) -> str:
+    """Sort key: floats rounded coarsely, so rows that differ only in float noise sort together."""
+    return repr(tuple(f"{v:.6g}" if isinstance(v, float) else v for v in row))
+
+
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_bag(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, rel: float = 1e-9) -> int:
+    """Assert equal bags of rows; doubles compare to a relative tolerance."""
     names, expected = duck_rows(con, sql)
     assert list(df.columns) == list(names), (df.columns, names)
-    got = spark_rows(df)
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in got)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
-    if a != b:
-        extra = list((a - b).items())[:5]
-        missing = list((b - a).items())[:5]
-        raise AssertionError(f"{len(got)} vs {len(expected)} rows; only in Spark: {extra}; only in SQL: {missing}")
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_rows(df)), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+    if len(got) != len(want) or not all(_same(a, b, rel) for a, b in zip(got, want)):
+        a, b = Counter(map(_key, got)), Counter(map(_key, want))
+        raise AssertionError(
+            f"{len(got)} vs {len(want)} rows; only in Spark: {list((a - b).items())[:5]}; "
+            f"only in SQL: {list((b - a).items())[:5]}"
+        )
     return len(got)
