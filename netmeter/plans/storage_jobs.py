@@ -18,7 +18,7 @@ from netmeter.operators.feed import decode_events
 from netmeter.paths import local_path
 from netmeter.schemas import EVENT_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA
 from netmeter.session import scratch_folder, use_utc
-from netmeter.sinks.parquet import read_partitioned, write_partitioned
+from netmeter.sinks.parquet import read_partitioned, target_file_size, write_partitioned
 from netmeter.sources import tables
 
 DEFAULT_HOUR = "2026-09-05T20:00:00+02:00"
@@ -72,9 +72,25 @@ def lake_backfill(spark: SparkSession, folder: str, target: str | None = None) -
     return read_partitioned(spark, target, LAKE_SCHEMA).select(*LAKE_COLUMNS)
 
 
-def compact(lake: DataFrame, target: str, max_records_per_file: int | None = None) -> None:
-    """Rewrite ``lake`` into ``target`` with few files per hour partition."""
-    write_partitioned(lake.select(*LAKE_COLUMNS), target, replace_written=True, max_records_per_file=max_records_per_file)
+COMPACT_FILE_BYTES = 512 * 1024 * 1024
+
+
+def compact(
+    lake: DataFrame,
+    target: str,
+    max_records_per_file: int | None = None,
+    target_file_bytes: int = COMPACT_FILE_BYTES,
+) -> None:
+    """Rewrite ``lake`` into ``target`` with few files per hour partition.
+
+    Rows are rebalanced by hour with write tasks of about ``target_file_bytes``
+    of shuffle data, so a small hour becomes one file and a large hour a few
+    large ones.
+    """
+    with target_file_size(lake.sparkSession, target_file_bytes):
+        write_partitioned(
+            lake.select(*LAKE_COLUMNS), target, replace_written=True, max_records_per_file=max_records_per_file
+        )
 
 
 def lake_compaction(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

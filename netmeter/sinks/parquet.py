@@ -11,6 +11,7 @@ and a very large hour is split over several tasks instead of one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -45,6 +46,24 @@ def write_partitioned(
     writer.parquet(path)
 
 
+@contextmanager
+def target_file_size(spark: SparkSession, size_bytes: int | None):
+    """Within the block, adaptive execution sizes rebalanced write tasks (hence files) to ``size_bytes``."""
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if not size_bytes:
+        yield
+        return
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(int(size_bytes)))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned folder back with its declared schema (partition columns included)."""
     return spark.read.schema(schema).parquet(path)
