@@ -210,6 +210,7 @@ def hot_user_ids(lake: DataFrame, k: int = 20) -> DataFrame:
     per_id = lake.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("bytes"))
     ordering = [F.desc("rows"), F.asc_nulls_last("id")]
     top = per_id.orderBy(*ordering).limit(k)
+    # Numbering the k rows left after the limit needs no partitioning.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*ordering)))
     share = F.col("rows").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return ranked.select("rank", "id", "rows", share.alias("share"), "bytes")

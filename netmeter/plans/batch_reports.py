@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netmeter.functions.time import FIVE_MINUTES, HOUR
-from netmeter.operators import consistency, dimension, feed, telemetry, usage_reports
+from netmeter.operators import consistency, dimension, feed, forecast, telemetry, usage_reports
 from netmeter.operators.enrich import enrich, unknown_user_rows
 from netmeter.operators.metrics import (
     ANTENNA,
@@ -194,6 +194,10 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     return feed.decode_messages(tables.read_messages(spark, folder))
 
 
+def message_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.message_validation(tables.read_messages(spark, folder))
+
+
 def key_id_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return feed.key_id_mismatch(tables.read_messages(spark, folder))
 
@@ -218,10 +222,4 @@ def ingest_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_hour_quota_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    from netmeter.operators.forecast import next_hour_quota_forecast as forecast
-
-    return forecast(enriched_lake(spark, folder))
-
-
-def message_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.message_validation(tables.read_messages(spark, folder))
+    return forecast.next_hour_quota_forecast(enriched_lake(spark, folder))
