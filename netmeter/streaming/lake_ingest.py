@@ -76,3 +76,11 @@ def lake_ingest(spark: SparkSession, folder: str, lake_root: str | None = None)
     messages = feed_source.message_files(spark, folder)
     run_to_end(start_lake_ingest(messages, lake_root, AVAILABLE_NOW))
     return read_lake_root(spark, lake_root)
+
+
+def stream_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the feed stored in ``folder`` into its quarantine table until caught up; return the table."""
+    target = target or scratch_folder(spark, "quarantine")
+    messages = feed_source.message_files(spark, folder)
+    run_to_end(start_quarantine(messages, f"{target}/data", f"{target}/checkpoint", AVAILABLE_NOW))
+    return spark.read.parquet(f"{target}/data").select("topic", "partition", "offset", "value", "problem", "missing")

@@ -23,6 +23,11 @@ def report(name):
     raise KeyError(name)
 
 
+def test_live_quarantine_matches_validation_sql(spark, odd):
+    df = lake_ingest.stream_quarantine(spark, odd)
+    assert_same_bag(df, duck(odd), sql_statement("message_validation"))
+
+
 @pytest.mark.parametrize("name", sql_statement_names())
 @pytest.mark.parametrize("scale", ["odd", "medium"])
 def test_report_matches_sql(spark, request, scale, name):
