@@ -21,6 +21,9 @@ from netmeter.session import scratch_folder, use_utc
 from netmeter.sinks.parquet import read_partitioned, target_file_size, write_partitioned
 from netmeter.sources import tables
 
+# Default parameters of the example runs: the hour of the hourly job and
+# hour scan, and an archive sequence of one hour, the next hour written with
+# another offset, then the first hour again (which must replace, not repeat).
 DEFAULT_HOUR = "2026-09-05T20:00:00+02:00"
 DEFAULT_ARCHIVE_HOURS = ("2026-09-03T10:00Z", "2026-09-03T13:00+02:00", "2026-09-03T10:00Z")
 
