@@ -11,10 +11,10 @@ measured and found below the session's broadcast threshold
 and adaptive execution splits the partition of a hot id (a gateway account can
 hold a large share of all events) into several tasks; the join is pinned to
 sort-merge so that a small file estimate cannot broadcast a dimension whose
-measured size is over the limit.  Where adaptive
-execution does not run (streaming micro-batches), known hot ids can be salted:
-their events are spread over ``salt_buckets`` keys and only their dimension
-rows are replicated once per bucket, so the result is unchanged.
+measured size is over the limit.  Where adaptive execution does not run
+(streaming micro-batches), known hot ids can be salted: their events are
+spread over ``salt_buckets`` keys and only their dimension rows are
+replicated once per bucket, so the result is unchanged.
 """
 
 from __future__ import annotations
