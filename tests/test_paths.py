@@ -2,6 +2,7 @@ from netmeter.paths import local_path
 
 
 def test_local_and_remote_paths():
+    # Example paths only.
     assert local_path("/data/lake") == "/data/lake"
     assert local_path("file:/data/lake") == "/data/lake"
     assert local_path("file:///data/lake") == "/data/lake"

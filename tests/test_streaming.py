@@ -96,6 +96,7 @@ def test_live_stream_drops_late_rows_like_the_replay(spark):
     root = tempfile.mkdtemp(prefix="netmeter-test-", dir="/tmp")
     # A made-up user for the made-up feed.
     users = spark.createDataFrame([("u1", "one", "one@example.com", 100)], USER_SCHEMA)
+    # One made-up undecodable payload joins the first minute.
     steps = step_tables(LATE_DATA_STEPS, extra=[b"not json"])
     live = run_live(spark, steps, users, root)
     by_type = {(r["type"], r["timestamp"].hour, r["timestamp"].minute): r["value"] for r in live.collect()}
@@ -155,6 +156,7 @@ def test_live_quota_alerts_and_quarantine(spark):
     root = tempfile.mkdtemp(prefix="netmeter-test-", dir="/tmp")
     users = spark.createDataFrame([("u1", "one", "one@example.com", 100)], USER_SCHEMA)
     steps = LATE_DATA_STEPS + [[(at(11, 2), "u1", 5)]]
+    # Made-up payloads: one undecodable, one missing three fields.
     tables_ = step_tables(steps, extra=[b"not json", b'{"timestamp":1704103200,"id":"u1"}'])
     run_live(
         spark,
