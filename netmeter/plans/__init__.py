@@ -1,21 +1,9 @@
 """Jobs over a warehouse folder: each reads its tables, computes and returns (or writes) a DataFrame.
 
 ``sql/`` holds, for many reports, a plain SQL statement of the same result
-over the tables as views of their names (DuckDB dialect); the test-suite
-checks each report against it.
+(see ``netmeter.statements``).
 """
 
-from __future__ import annotations
+from netmeter.statements import sql_statement, sql_statement_names
 
-from pathlib import Path
-
-SQL_FOLDER = Path(__file__).with_name("sql")
-
-
-def sql_statement(name: str) -> str:
-    """The SQL statement of report ``name``."""
-    return (SQL_FOLDER / f"{name}.sql").read_text()
-
-
-def sql_statement_names() -> list[str]:
-    return sorted(p.stem for p in SQL_FOLDER.glob("*.sql"))
+__all__ = ["sql_statement", "sql_statement_names"]

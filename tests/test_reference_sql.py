@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from netmeter.plans import batch_reports, sql_statement, sql_statement_names
-from netmeter.plans import hourly_job, storage_jobs
+from netmeter.plans import batch_reports, hourly_job, storage_jobs
+from netmeter.statements import sql_statement, sql_statement_names
 from netmeter.streaming import enrich_stream, lake_ingest
 from netmeter.streaming import reports as stream_reports
 
