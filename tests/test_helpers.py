@@ -24,6 +24,7 @@ def test_broadcast_only_within_the_measured_limit(spark):
     users = spark.createDataFrame([("u1", "one", "one@example.com", 1), ("u2", None, None, None)], USER_SCHEMA)
     size = measured_size_bytes(users)
     assert size >= len("u1one@example.comoneu2")
+
     def plan(df):
         return df._jdf.queryExecution().logical().toString()
 
