@@ -1,7 +1,7 @@
 """Command line for the batch jobs and reports.
 
     python -m netmeter hourly   --warehouse DIR --hour 2026-09-05T20:00:00+02:00 --out DIR [--replay-safe]
-    python -m netmeter backfill --warehouse DIR --out DIR
+    python -m netmeter backfill --warehouse DIR --out DIR [--salt-hot-ids N]
     python -m netmeter archive  --warehouse DIR --out DIR --hour H [--hour H ...]
     python -m netmeter compact  --warehouse DIR --out DIR
     python -m netmeter ingest   --warehouse DIR --out DIR          (stream a stored feed into a lake)
@@ -22,6 +22,7 @@ import os
 
 from pyspark.sql import SparkSession
 
+from netmeter.operators import usage_reports
 from netmeter.plans import batch_reports, hourly_job, storage_jobs
 from netmeter.schemas import METRIC_SCHEMA, QUOTA_REPORT_SCHEMA
 from netmeter.session import use_utc
@@ -48,6 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.choices["hourly"].add_argument("--jdbc-user-env", default="NETMETER_JDBC_USER")
     sub.choices["hourly"].add_argument("--jdbc-password-env", default="NETMETER_JDBC_PASSWORD")
     sub.choices["archive"].add_argument("--hour", action="append", required=True)
+    sub.choices["backfill"].add_argument(
+        "--salt-hot-ids", type=int, default=0, help="salt the N ids with the most rows if the dimension is not broadcast"
+    )
     sub.choices["report"].add_argument("--name", required=True)
     speed = sub.choices["speed-layer"]
     speed.add_argument("--bootstrap", required=True, help="Kafka bootstrap servers")
@@ -81,7 +85,9 @@ def main(argv: list[str] | None = None) -> None:
         hourly_job.run_hour(lake, users, args.hour, _outputs(spark, args), args.replay_safe)
         log.info("hourly job done for %s", args.hour)
     elif args.command == "backfill":
-        hourly_job.backfill(tables.read_lake(spark, folder), tables.read_users(spark, folder), args.out)
+        lake = tables.read_lake(spark, folder)
+        hot = usage_reports.hot_ids(lake, args.salt_hot_ids) if args.salt_hot_ids else ()
+        hourly_job.backfill(lake, tables.read_users(spark, folder), args.out, hot)
     elif args.command == "archive":
         storage_jobs.archive_hours(tables.read_lake(spark, folder), args.hour, args.out)
     elif args.command == "compact":

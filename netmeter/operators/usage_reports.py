@@ -216,6 +216,12 @@ def hot_user_ids(lake: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("rank", "id", "rows", share.alias("share"), "bytes")
 
 
+def hot_ids(lake: DataFrame, k: int = 20) -> list[str]:
+    """The k non-null ids with the most lake rows, for salting a join (k values reach the driver)."""
+    top = hot_user_ids(lake.where(F.col("id").isNotNull()), k)
+    return [row["id"] for row in top.select("id").collect()]
+
+
 def lake_partition_counts(lake: DataFrame) -> DataFrame:
     """Rows per stored hour partition, with null times and misfiled rows."""
     ts = F.col("timestamp")

@@ -22,6 +22,7 @@ hours it writes; the archive keeps the lake's hour layout.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,10 +126,16 @@ def _by_window_day(df: DataFrame) -> DataFrame:
     return df.select("*", *[c for c in partition_parts("timestamp")][:3])
 
 
-def backfill(lake: DataFrame, users: DataFrame, root: str) -> None:
-    """All hours of the lake in one job; each output replaces only the hours it writes."""
+def backfill(lake: DataFrame, users: DataFrame, root: str, hot_ids: Sequence[str] = ()) -> None:
+    """All hours of the lake in one job; each output replaces only the hours it writes.
+
+    ``hot_ids`` are salted in the join when the dimension is too large to
+    broadcast (see ``usage_reports.hot_ids``).
+    """
     use_utc(lake.sparkSession)
-    enriched = enrich(lake.select("timestamp", "id", "antenna_id", "bytes", "app"), users, ("email", "quota"))
+    enriched = enrich(
+        lake.select("timestamp", "id", "antenna_id", "bytes", "app"), users, ("email", "quota"), hot_ids=hot_ids
+    )
     metrics, quota = hourly_results(enriched)
     root = root.rstrip("/")
     write_partitioned(_by_window_day(metrics), f"{root}/bytes_hourly", DAY_COLUMNS)

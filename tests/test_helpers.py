@@ -45,3 +45,21 @@ def test_archive_and_compact_commands(spark, odd):
     main(["archive", "--warehouse", odd, "--out", f"{out}/historical", "--hour", "2026-09-03T10:00Z"])
     main(["compact", "--warehouse", odd, "--out", f"{out}/compacted"])
     assert spark.read.parquet(f"{out}/compacted").count() == tables.read_lake(spark, odd).count()
+
+
+def test_backfill_command_with_salted_hot_ids(spark, odd):
+    from pyspark.sql import functions as F
+
+    out = tempfile.mkdtemp(prefix="netmeter-test-", dir="/tmp")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        main(["backfill", "--warehouse", odd, "--out", f"{out}/salted", "--salt-hot-ids", "3"])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    main(["backfill", "--warehouse", odd, "--out", f"{out}/plain"])
+    from netmeter.plans.hourly_job import read_backfill
+
+    salted, plain = read_backfill(spark, f"{out}/salted")[0], read_backfill(spark, f"{out}/plain")[0]
+    assert salted.count() > 0
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    assert salted.where(F.col("value").isNotNull()).count() > 0
