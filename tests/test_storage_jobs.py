@@ -121,3 +121,17 @@ def test_backfill_rerun_replaces_hours(spark, odd):
     metrics, quota = hourly_job.read_backfill(spark, root)
     assert quota.count() > 0
     assert os.path.isdir(os.path.join(root, "historical"))
+
+
+def test_loading_into_a_table_twice_adds_once(spark, odd):
+    from netmeter.operators.dimension import load_into
+    from netmeter.schemas import USER_SCHEMA
+    from netmeter.sinks.tables import ParquetAppendTable
+
+    path = f"{new_folder()}/users"
+    tables.read_users(spark, odd).write.parquet(path)
+    table = ParquetAppendTable(spark, path, USER_SCHEMA)
+    before = table.read().count()
+    first = load_into(table, tables.read_user_feed(spark, odd)).count()
+    second = load_into(table, tables.read_user_feed(spark, odd)).count()
+    assert first > 0 and second == 0 and table.read().count() == before + first
