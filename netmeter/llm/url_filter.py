@@ -54,7 +54,7 @@ def judge(
     ``verdict``: the rule's, or ``block`` where the template's share is above ``reject_above``.
 
     The tree has ``depth`` levels, the last of which holds the rest of the path.
-    A segment with less than ``min_share`` of its parent's pages is variable.
+    A segment with a digit, or with less than ``min_share`` of its parent's pages, is variable.
     Branches whose labelled pages are blocked about as often as their parent's are merged and judged
     together.  Shares are smoothed with ``prior_pages`` pages at the host's share, which is smoothed
     in the same way with that of all hosts.  Null URLs and URLs without a host count as one host without a path.
@@ -73,7 +73,7 @@ def judge(
         tree = tree.withColumn("part", F.when(F.size("parts") > level, here))
         sizes = tree.groupBy("host", "template", "part").agg(F.sum("pages").alias("size"))
         whole = sizes.groupBy("host", "template").agg(F.sum("size").alias("whole"))
-        fixed = sizes.join(whole, ["host", "template"]).where((F.col("size") >= F.col("whole") * min_share) & (F.col("size") > 1))
+        fixed = sizes.join(whole, ["host", "template"]).where((F.col("size") >= F.col("whole") * min_share) & ~F.col("part").rlike("[0-9]"))
         fixed = fixed.select("host", "template", "part", F.lit(True).alias("fixed"))
         named = F.when(F.col("part").isNull(), "").when(F.col("fixed"), F.concat(F.lit("/"), "part")).otherwise(f"/{WILDCARD}")
         tree = tree.join(fixed, ["host", "template", "part"], "left").withColumn("template", F.concat("template", named)).drop("fixed", "part")
