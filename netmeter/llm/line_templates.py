@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netmeter.llm.common import kept
+from netmeter.operators.enrich import broadcast_threshold, measured_size_bytes, sized_for_broadcast
 
 #: Stands for a word with a digit: numbers, dates and addresses vary within a template.
 FIELD = "*"
@@ -41,8 +42,8 @@ def drop_recurring_lines(
     to keep such a document is for a search for duplicates to decide.  Null and empty texts stay as they are.
     """
     text = F.col(text_col)
-    keyed = docs.select(F.struct("*").alias("row"), text.alias("text"), F.xxhash64(text).alias("text_key"))
-    lines = keyed.select("text_key", F.explode(F.split("text", "\n")).alias("line")).select("text_key", "line", _words(F.col("line")).alias("words"))
+    lines = docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.split(text, "\n")).alias("line"))
+    lines = lines.select("text_key", "line", _words(F.col("line")).alias("words"))
     lines = lines.where(F.size("words") >= min_words).select("text_key", "line", "words", _leaf(F.col("words"), depth).alias("leaf"))
 
     leaves = kept(lines.groupBy("text_key", "leaf").agg(F.sum(F.size("words")).alias("size")))
@@ -53,6 +54,7 @@ def drop_recurring_lines(
     support = judged.groupBy("leaf").agg(F.count_if("witness").alias("support"), F.count("*").alias("docs"))
     frequent = support.where((F.col("support") >= min_docs) & (F.col("support") * 10 >= F.col("docs"))).select("leaf")
 
+    frequent = sized_for_broadcast(kept(frequent))
     candidates = kept(lines.join(frequent, "leaf").select("text_key", "leaf", F.xxhash64("line").alias("line_key"), "words").distinct())
     by_line = candidates.groupBy("leaf", "line_key").agg(F.first("words").alias("words"), F.count("*").alias("docs"))
     by_word = by_line.select("leaf", "docs", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").agg(F.sum("docs").alias("docs"))
@@ -62,11 +64,15 @@ def drop_recurring_lines(
     alike = by_line.join(template, "leaf").where(equal >= F.size("words") * same_places)
     enough = alike.groupBy("leaf").agg(F.sum("docs").alias("all_docs")).where(F.col("all_docs") >= min_docs)
     recurring = alike.join(enough, "leaf").select("leaf", "line_key")
-    drops = candidates.join(recurring, ["leaf", "line_key"]).groupBy("text_key").agg(F.collect_set("line_key").alias("drops"))
+    dropped = kept(candidates.join(recurring, ["leaf", "line_key"]).select("text_key", "line_key"))
+    drops = dropped.groupBy("text_key").agg(F.collect_set("line_key").alias("drops"))
+    if measured_size_bytes(dropped) <= broadcast_threshold(dropped):
+        drops = F.broadcast(drops)
 
-    whole = F.split("text", "\n")
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_key"))
+    whole = F.split(F.col("row")[text_col], "\n")
     left = F.filter(whole, lambda line: ~F.array_contains("drops", F.xxhash64(line)))
     cleaned = keyed.join(drops, "text_key", "left").withColumn("left", F.when(F.col("drops").isNotNull(), left))
     cleaned = cleaned.withColumn("left", F.when(F.exists("left", lambda line: F.trim(line) != ""), F.col("left")))
-    columns = [F.coalesce(F.array_join("left", "\n"), "text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
+    columns = [F.coalesce(F.array_join("left", "\n"), F.col("row")[c]).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
     return cleaned.select(*columns, F.coalesce(F.size(whole) - F.size("left"), F.lit(0)).alias("dropped_lines"))
