@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,23 +75,24 @@ def places(runs: np.ndarray, length: np.ndarray, rank: np.ndarray) -> tuple[np.n
     return run[:, 4] + within // run[:, 3], run[:, 5] + within % run[:, 3] * length
 
 
-def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int, capacity: int, compressed: bool = False) -> DataFrame:
     """Token ids of every document with ``end_id`` behind them, cut where they exceed ``capacity``.
 
     All pieces but a document's first are full.  Returns ``id``, ``piece``, ``start`` (the document's tokens before the
-    piece), ``length`` and ``tokens`` (little-endian unsigned 32-bit).
+    piece), ``length`` and ``tokens`` (little-endian unsigned 32-bit, in a Zstandard frame if ``compressed``).
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        stored = zstandard.ZstdCompressor(level=1).compress if compressed else bytes
         for batch in batches:
             out = []
-            for doc, text in zip(batch["id"], batch["text"], strict=True):
-                tokens = encode(text) + end
+            for doc, tokens in zip(batch["id"], encode(batch["text"]), strict=True):
+                tokens += end
                 total = len(tokens) // 4
                 cuts = [0, *range(total % capacity or min(total, capacity), total + 1, capacity)]
-                out += [(doc, k, a, b - a, tokens[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+                out += [(doc, k, a, b - a, stored(tokens[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
             yield pd.DataFrame(out, columns=["id", "piece", "start", "length", "tokens"])
 
     return rows.mapInPandas(cut, "id long, piece int, start long, length long, tokens binary")
@@ -107,7 +109,7 @@ def pack(
     Pieces of one length are ranked in ``shares`` separate shares, since one length may hold a large part of the table.
     """
     share = F.pmod(F.xxhash64("id", "piece", F.monotonically_increasing_id()), F.lit(shares)).cast("int")
-    cut = kept(pieces(docs, id_col, text_col, tokenizer, end_id, capacity).withColumn("share", share))
+    cut = kept(pieces(docs, id_col, text_col, tokenizer, end_id, capacity, compressed=True).withColumn("share", share))
     sizes = cut.groupBy("length", "share").count().toPandas().sort_values(["length", "share"], ignore_index=True)
     before = np.zeros((capacity + 1, shares), np.int64)
     before[sizes["length"], sizes["share"]] = sizes["count"]
@@ -116,11 +118,11 @@ def pack(
     shared = docs.sparkSession.sparkContext.broadcast((runs, before))
 
     def place(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs, before = shared.value
+        (runs, before), unpack = shared.value, zstandard.ZstdDecompressor().decompress
         for batch in batches:
             length = batch["length"].to_numpy()
             sequence, offset = places(runs, length, before[length, batch["share"]] + batch["rank"].to_numpy() - 1)
-            yield batch.drop(columns=["share", "rank"]).assign(sequence_id=sequence, offset=offset)
+            yield batch.drop(columns=["share", "rank"]).assign(tokens=batch["tokens"].map(unpack), sequence_id=sequence, offset=offset)
 
     ranked = cut.withColumn("rank", F.row_number().over(Window.partitionBy("length", "share").orderBy("id", "piece")).cast("long"))
     return ranked.mapInPandas(place, "id long, piece int, start long, length long, tokens binary, sequence_id long, offset long")

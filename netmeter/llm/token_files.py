@@ -30,7 +30,7 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER, HEADER = struct.Struct("<IBI"), struct.Struct("<II")
 HAS_CHECKSUMS = 0x80
 #: Stands for a null document id.
-NO_ID = np.iinfo(np.int64).min
+NO_ID = -(1 << 63)
 
 
 class Writer:
@@ -93,20 +93,20 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, en
     runs again writes a file of another name, and the table names only files
     that are complete.  ``folder`` is shared by the executors and can be opened by Arrow.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         path = f"{folder}/{uuid.uuid4().hex}.ids.zst"
         writer = out = None
         for batch in batches:
-            for doc, text in zip(batch["id"].fillna(NO_ID).astype("int64"), batch["text"], strict=True):
+            for doc, tokens in zip(batch["id"], encode(batch["text"]), strict=True):
                 if writer is None:
                     system, name = fs.FileSystem.from_uri(path)
                     system.create_dir(name.rsplit("/", 1)[0], recursive=True)
                     out = system.open_output_stream(name, compression=None)
                     writer = Writer(out)
-                writer.add(doc, encode(text) + end)
+                writer.add(doc, tokens + end)
         if writer is not None:
             writer.close()
             out.close()

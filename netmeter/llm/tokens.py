@@ -4,52 +4,72 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
-import numpy as np
 from tokenizers import Tokenizer
 
 SPACES = re.compile(r"\s\s")
+#: A full stop or comma between a letter and white space is a token of its own, or several.
+STOP = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \n])")
 CUT = "\0"
 
 
 class TextEncoder:
     """Token ids of whole texts, as the tokenizer itself gives them.
 
-    The tokenizer files used here never join characters across white space, so a
-    text may be cut before each single space and around each single line
-    break.  The pieces recur, and their ids are remembered: most of a text is
-    looked up instead of encoded again.  Texts with runs of white space are encoded whole.
-    ``most`` bounds the pieces remembered.
+    The tokenizer files used here never join characters across white space, nor a letter
+    with punctuation, so a text may be cut before each single space, around
+    each single line break and before a full stop or comma that ends a word.  The pieces recur, and their
+    ids are remembered: most of a text is looked up instead of encoded again.
+    Texts with runs of white space are encoded whole.  At most ``most`` pieces are
+    remembered; those not seen for longest are forgotten first.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.most, self.known = most, {"": b""}
-        probe = "One, two 3\nit's (four)\nfive"
-        if b"".join(self._encode(self._pieces(probe))) != self._encode([probe])[0]:
-            raise ValueError(f"{path}: this tokenizer joins characters across white space")
+        self.most, self.known, self.older = most, {}, {}
+        probe = "One, two 3\nit's (four).\nfive, six. Seven"
+        if next(self.encode([probe])) != self._encode([probe])[0]:
+            raise ValueError(f"{path}: this tokenizer joins characters across white space or before punctuation")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split(CUT)
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers; none for null."""
-        if not text:
-            return b""
-        if CUT in text or SPACES.search(text):
-            return self._encode([text])[0]
-        pieces = self._pieces(text)
-        if missing := list({piece for piece in pieces if piece not in self.known}):
-            if len(self.known) + len(missing) > self.most:
-                self.known = {"": b""}
-                missing = list(set(pieces) - {""})
-            self.known.update(zip(missing, self._encode(missing), strict=True))
-        return b"".join(map(self.known.__getitem__, pieces))
+        return STOP.sub(r"\0\1", text).replace(" ", "\0 ").replace("\n", "\0\n\0").split(CUT)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
+        texts = iter(texts)
+        while some := list(islice(texts, 200)):
+            cut = [None if text and (CUT in text or SPACES.search(text)) else self._pieces(text or "") for text in some]
+            found = [[] if pieces is None else list(map(self.known.get, pieces)) for pieces in cut]
+            new = self._learn({piece for pieces, ids in zip(cut, found, strict=True) if None in ids for piece in _unknown(pieces, ids)})
+            for text, pieces, ids in zip(some, cut, found, strict=True):
+                if pieces is None:
+                    yield self._encode([text])[0]
+                elif None in ids:
+                    yield b"".join([new[piece] if known is None else known for piece, known in zip(pieces, ids, strict=True)])
+                else:
+                    yield b"".join(ids)
+
+    def _learn(self, missing: set[str]) -> dict[str, bytes]:
+        """The ids of pieces that are not among those known, which from now on they are."""
+        again = missing & self.older.keys()
+        rest = list(missing - again)
+        new = dict(zip(rest, self._encode(rest), strict=True)) | {piece: self.older[piece] for piece in again}
+        if len(self.known) + len(new) > self.most // 2:
+            self.known, self.older = {}, self.known
+        self.known.update(new)
+        return new
+
+
+def _unknown(pieces: list[str], ids: list[bytes | None]) -> Iterator[str]:
+    return (piece for piece, known in zip(pieces, ids, strict=True) if known is None)
 
 
 @lru_cache(maxsize=1)
