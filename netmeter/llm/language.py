@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netmeter.llm.common import kept
+
 UNDETERMINED = "und"
 #: Distinct characters that the n-grams tell apart: the first 16,384 code points and one for all others fit in 14 bits.
 CHARACTER_BITS = 14
@@ -107,8 +109,12 @@ def train(labelled: DataFrame, text_col: str, language_col: str, per_language: i
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).cast("string").alias("language")).where("language is not null and text is not null")
     by_hash = Window.partitionBy("language").orderBy("hash")
-    hashed = rows.select("language", F.xxhash64("text").alias("hash")).distinct()
-    chosen = hashed.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_language)
+    hashed = kept(rows.select("language", F.xxhash64("text").alias("hash")).distinct())
+    texts = F.broadcast(hashed.groupBy("language").agg(F.count("*").alias("texts")))
+    # Hashes are spread evenly, so this share of them holds well over the number needed, and no window grows with the table.
+    share = (F.col("hash") / 2.0**64 + 0.5) * F.col("texts") < 2 * per_language + 20
+    chosen = hashed.join(texts, "language").where(share).withColumn("place", F.row_number().over(by_hash))
+    chosen = chosen.where(F.col("place") <= per_language)
     last = {row["language"]: row["hash"] for row in chosen.groupBy("language").agg(F.max("hash").alias("hash")).collect()}
 
     def grams(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

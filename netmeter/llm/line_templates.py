@@ -47,7 +47,7 @@ def drop_recurring_lines(
     lines = lines.where(F.size("words") >= min_words).select("text_key", "line", "words", _leaf(F.col("words"), depth).alias("leaf"))
 
     leaves = kept(lines.groupBy("text_key", "leaf").agg(F.sum(F.size("words")).alias("size")))
-    shared = leaves.groupBy("leaf").agg(F.count("*").alias("docs")).where("docs > 1")
+    shared = kept(leaves.groupBy("leaf").agg(F.count("*").alias("docs")).where("docs > 1"))
     own = F.sum(F.when(F.col("docs").isNull(), F.col("size")).otherwise(0)).over(Window.partitionBy("text_key"))
     all_words = F.sum("size").over(Window.partitionBy("text_key"))
     judged = leaves.join(shared, "leaf", "left").withColumn("witness", own * 2 > all_words).where("docs is not null")
