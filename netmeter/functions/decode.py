@@ -9,7 +9,8 @@ A payload is UTF-8 JSON: ``{"timestamp", "id", "antenna_id", "bytes", "app"}``.
 * ``id``, ``antenna_id``, ``app``: strings with escapes resolved; a JSON number
   gives its text;
 * ``bytes``: a JSON integer, else null;
-* a null payload or text that is not one JSON object decodes to all nulls, and
+* a null payload or text that is not one complete JSON object, such as two
+  objects in a row or text after one, decodes to all nulls, and
   a bad field never nulls the others.
 
 Decoding runs inside whole-stage code generation; no Python is involved.
@@ -23,12 +24,20 @@ from pyspark.sql import functions as F
 from netmeter.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 DECODED = "event"
+#: Times need a date, a time and an offset, so no payload depends on the session's zone or the day of the run.
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+}
 
 
 def decode_payload(value: Column | str) -> Column:
     """Struct of the five event fields decoded from a binary or string payload."""
     col = F.col(value) if isinstance(value, str) else value
-    return F.from_json(col.cast("string"), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    text = col.cast("string")
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}")
+    return F.when(alone, F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS))
 
 
 def decoded_columns(value: Column | str) -> Column:

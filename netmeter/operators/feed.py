@@ -16,26 +16,14 @@ from netmeter.schemas import EVENT_COLUMNS
 POSITION = ["topic", "partition", "offset"]
 
 
-def spread_for_parsing(messages: DataFrame) -> DataFrame:
-    """Messages spread over at least as many tasks as the cluster has cores.
-
-    Parsing JSON is the costly step of every feed job.  A dump stored in few
-    large row groups is read by few tasks, so it is redistributed round-robin
-    first; a feed stored in many files (the normal case at scale) already
-    has more partitions than cores and is left as it is.  Streams are left
-    as they are.
-    """
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
-        return messages
-    return messages.repartition(cores)
-
+def decode_events(messages: DataFrame, parse_tasks: int | None = None) -> DataFrame:
+    """The five event fields of every message, nothing else (the lake's input).
 
-def decode_events(messages: DataFrame) -> DataFrame:
-    """The five event fields of every message, nothing else (the lake's input)."""
-    return spread_for_parsing(messages).select(decoded_columns("value"))
+    Parsing is the costly step of a feed job.  For a dump stored in few large
+    row groups, ``parse_tasks`` deals its messages to that many tasks first.
+    """
+    messages = messages.repartition(parse_tasks) if parse_tasks else messages
+    return messages.select(decoded_columns("value"))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -45,7 +33,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     the broker ``timestamp`` is carried as ``msg_timestamp``.
     """
     carried = [F.col(c).alias(f"msg_{c}") if c == "timestamp" else F.col(c) for c in keep]
-    return spread_for_parsing(messages).select(*POSITION, *carried, decoded_columns("value"))
+    return messages.select(*POSITION, *carried, decoded_columns("value"))
 
 
 def message_validation(messages: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import SparkSession
+
 
 def local_path(path: str) -> str | None:
     """The local file-system path of ``path``, or None for a remote URI (s3a://, abfss://, hdfs://)."""
@@ -12,3 +16,13 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path
+
+
+def path_exists(path: str) -> bool:
+    """Whether a local or remote path exists, asked of the file system that Spark uses for it."""
+    local = local_path(path)
+    if local is not None:
+        return os.path.exists(local)
+    spark = SparkSession.active()
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

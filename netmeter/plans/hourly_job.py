@@ -42,7 +42,7 @@ from netmeter.schemas import (
 )
 from netmeter.session import checkpoint_root, scratch_folder, use_utc
 from netmeter.sinks.parquet import write_partitioned
-from netmeter.sinks.tables import AppendOnlyTable, ParquetAppendTable, append
+from netmeter.sinks.tables import AppendOnlyTable, ParquetAppendTable, append, replay_safe_append
 from netmeter.sources import tables
 
 
@@ -127,7 +127,10 @@ def _by_window_day(df: DataFrame) -> DataFrame:
 
 
 def backfill(lake: DataFrame, users: DataFrame, root: str, hot_ids: Sequence[str] = ()) -> None:
-    """All hours of the lake in one job; each output replaces only the hours it writes.
+    """All hours of the lake in one job.
+
+    The result tables hold the latest run only, so a rerun also removes rows
+    that no longer hold, such as users under a quota raised since.  The archive replaces only the hours it writes.
 
     ``hot_ids`` are salted in the join when the dimension is too large to
     broadcast (see ``usage_reports.hot_ids``).
@@ -138,10 +141,10 @@ def backfill(lake: DataFrame, users: DataFrame, root: str, hot_ids: Sequence[str
     )
     metrics, quota = hourly_results(enriched)
     root = root.rstrip("/")
-    write_partitioned(_by_window_day(metrics), f"{root}/bytes_hourly", DAY_COLUMNS)
-    write_partitioned(_by_window_day(quota), f"{root}/user_quota_limit", DAY_COLUMNS)
+    write_partitioned(_by_window_day(metrics), f"{root}/bytes_hourly", DAY_COLUMNS, replace_all=True)
+    write_partitioned(_by_window_day(quota), f"{root}/user_quota_limit", DAY_COLUMNS, replace_all=True)
     hours = lake.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull() & F.col("hour").isNotNull())
-    write_partitioned(hours.select(*LAKE_COLUMNS), f"{root}/historical")
+    write_partitioned(hours.select(*LAKE_COLUMNS), f"{root}/historical", rebalance=False)
 
 
 def read_backfill(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -160,3 +163,25 @@ def hourly_backfill(spark: SparkSession, folder: str, output_root: str | None =
     root = output_root or scratch_folder(spark, "hourly-backfill")
     backfill(tables.read_lake(spark, folder), tables.read_users(spark, folder), root)
     return read_backfill(spark, root)[0]
+
+
+def hourly_backfill_quota(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Run the hourly job over every hour of the lake; return the users over quota in all hours."""
+    root = output_root or scratch_folder(spark, "hourly-backfill")
+    backfill(tables.read_lake(spark, folder), tables.read_users(spark, folder), root)
+    return read_backfill(spark, root)[1]
+
+
+def replay_safe_hourly_write(spark: SparkSession, folder: str, hour: str = DEFAULT_HOUR) -> DataFrame:
+    """Write an hour's ``bytes_hourly`` rows to an append-only table through a failure and a replay; return the table.
+
+    The first write stops after one of the three metrics.  The hour is then
+    written in full, and once more as a replay that finds nothing to add.
+    """
+    lake = scan_hour(tables.read_lake(spark, folder), hour)
+    rows = hourly_results(enrich(lake, tables.read_users(spark, folder), ("email", "quota")))[0]
+    table = ParquetAppendTable(spark, scratch_folder(spark, "bytes-hourly"), METRIC_SCHEMA)
+    table.append(rows.where(F.col("type") == HOURLY_METRICS[0].label))
+    for _ in range(2):
+        replay_safe_append(table, rows, ("timestamp", "type"))
+    return table.read()

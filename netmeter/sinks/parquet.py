@@ -30,16 +30,23 @@ def write_partitioned(
     columns: Sequence[str] = PARTITION_COLUMNS,
     replace_written: bool = True,
     max_records_per_file: int | None = None,
+    replace_all: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Write ``df`` under ``path`` as ``year=/month=/day=/hour=`` folders.
 
     With ``replace_written`` the partitions present in ``df`` are replaced
     (dynamic overwrite) and all others kept; otherwise rows are appended.
+    With ``replace_all`` the table afterwards holds the rows of ``df`` alone.
+    Without ``rebalance`` rows are written where they are, which saves a shuffle
+    for rows that already lie together.
     """
-    writer = rebalanced(df, columns).write.partitionBy(*columns)
+    writer = (rebalanced(df, columns) if rebalance else df).write.partitionBy(*columns)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-    if replace_written:
+    if replace_all:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    elif replace_written:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")

@@ -20,6 +20,7 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netmeter.paths import local_path
@@ -122,18 +123,23 @@ def replay_safe_append(table: AppendOnlyTable, rows: DataFrame, scope_keys: Sequ
 
     ``scope_keys`` restricts the existing rows compared against to those
     sharing a value of these columns with ``rows`` (for example the windows
-    and metric types being written), so only that slice of the table is
-    read.  The rows to add are checkpointed into the shared checkpoint
+    and metric types being written).  The range of their ``timestamp`` is a
+    plain filter, which a database or a Parquet scan applies itself, so only
+    that slice of the table is read.  ``rows`` is computed once, and the rows to add are checkpointed into the shared checkpoint
     folder before the append, so the append never reads the table it is
     writing.  Returns the rows appended.
     """
     columns = table.schema.fieldNames()
+    checkpoint_root(rows.sparkSession)
+    rows = rows.select(*columns).checkpoint(eager=True)
     existing = table.read().select(*columns)
     keys = [k for k in scope_keys if k in columns]
+    if "timestamp" in keys:
+        first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
+        existing = existing.where(F.col("timestamp").between(F.lit(first), F.lit(last)) | F.col("timestamp").isNull())
     if keys:
         existing = existing.join(rows.select(*keys).distinct(), on=keys, how="left_semi").select(*columns)
     missing = rows.select(*columns).exceptAll(existing)
-    checkpoint_root(rows.sparkSession)
     missing = missing.checkpoint(eager=True)
     table.append(missing)
     return missing

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netmeter.paths import local_path
+from netmeter.paths import local_path, path_exists
 from netmeter.schemas import MESSAGE_SCHEMA
 from netmeter.session import use_utc
 
@@ -59,6 +59,6 @@ def message_files(
     local = local_path(single)
     if local is not None and os.path.isfile(local):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    if local is None or os.path.isdir(local):
+    if path_exists(single):
         return reader.parquet(single)
     return reader.parquet(f"{folder}/{name}")

@@ -9,14 +9,12 @@ columns a query selects.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netmeter import schemas
-from netmeter.paths import local_path
+from netmeter.paths import path_exists
 from netmeter.session import use_utc
 
 DEVICE_MESSAGES = "device_messages"
@@ -30,10 +28,7 @@ def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in ``folder``: ``<name>.parquet`` if present, else ``<name>``."""
     folder = folder.rstrip("/")
     candidate = f"{folder}/{name}.parquet"
-    local = local_path(candidate)
-    if local is None or os.path.exists(local):
-        return candidate
-    return f"{folder}/{name}"
+    return candidate if path_exists(candidate) else f"{folder}/{name}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -42,7 +37,9 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    # A lake that a stream writes keeps its rows in ``data``, beside its checkpoint.
+    return reader.parquet(f"{path}/data" if name == DEVICE_LAKE and path_exists(f"{path}/data") else path)
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -1,19 +1,31 @@
-"""Speed-layer outputs over a dump of the feed, for a session and a warehouse folder.
+"""The speed layer run over a stored feed, for a session and a warehouse folder.
 
-Each function reads ``device_messages`` and ``user_metadata`` from the folder
-and evaluates what the speed layer writes when the feed arrives as one
-micro-batch per broker minute with a one-minute watermark (see
-``netmeter.streaming.replay``).
+The ``stream_bytes_by_*`` reports, ``stream_users_over_quota`` and
+``speed_layer_job`` read ``device_messages`` as a stream, write their table with
+a checkpoint of their own until they have caught up, and return that table.
+
+A stored feed arrives in few large micro-batches, so Spark's own watermark would
+admit late rows that a live run had dropped.  The watermark that was in force in
+each minute of broker time is therefore computed first and joined to the stream.
+The other reports evaluate the same rule in batch (see ``netmeter.streaming.replay``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netmeter.functions.time import HOUR
-from netmeter.operators.metrics import ANTENNA, APP, USER
-from netmeter.sources import tables
+from netmeter.operators.metrics import ANTENNA, APP, FIVE_MINUTE_METRICS, USER, Metric
+from netmeter.schemas import METRIC_COLUMNS, METRIC_SCHEMA, QUOTA_REPORT_COLUMNS, QUOTA_REPORT_SCHEMA
+from netmeter.session import scratch_folder
+from netmeter.sources import feed, tables
 from netmeter.streaming import replay
+from netmeter.streaming.lake_ingest import start_lake_ingest
+from netmeter.streaming.queries import AVAILABLE_NOW, run_to_end
+from netmeter.streaming.speed_layer import quota_alerts, start_table_writer, windowed_totals
 
 FIVE_MINUTE_RULE = replay.StreamRule()
 HOURLY_RULE = replay.StreamRule(window=HOUR)
@@ -23,38 +35,57 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return tables.read_messages(spark, folder), tables.read_users(spark, folder)
 
 
+def punctual_stream(spark: SparkSession, folder: str, attributes: Sequence[str], rule: replay.StreamRule) -> DataFrame:
+    """The stored feed as a stream of joined events, without those whose window had closed when they arrived."""
+    messages, users = _inputs(spark, folder)
+    marks = replay.batch_watermarks(replay.joined_feed(messages, users, (), rule), rule)
+    arriving = replay.joined_feed(feed.message_files(spark, folder), users, attributes, rule)
+    return replay.with_lateness(arriving, marks, rule).where(~F.col("late")).drop("batch", "window_start", "late")
+
+
+def stream_metrics(spark: SparkSession, folder: str, metrics: Sequence[Metric], root: str | None = None) -> DataFrame:
+    """Stream the feed into a table of five-minute totals under ``root`` until caught up; return the table."""
+    root = root or scratch_folder(spark, "stream-metrics")
+    totals = windowed_totals(punctual_stream(spark, folder, (), FIVE_MINUTE_RULE), metrics).select(*METRIC_COLUMNS)
+    run_to_end(start_table_writer(totals, f"{root}/bytes", f"{root}/checkpoints/bytes", AVAILABLE_NOW))
+    return spark.read.schema(METRIC_SCHEMA).parquet(f"{root}/bytes")
+
+
 def stream_bytes_by_antenna(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_metrics(*_inputs(spark, folder), (ANTENNA,), FIVE_MINUTE_RULE)
+    return stream_metrics(spark, folder, (ANTENNA,))
 
 
 def stream_bytes_by_user(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_metrics(*_inputs(spark, folder), (USER,), FIVE_MINUTE_RULE)
+    return stream_metrics(spark, folder, (USER,))
 
 
 def stream_bytes_by_app(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_metrics(*_inputs(spark, folder), (APP,), FIVE_MINUTE_RULE)
-
-
-def speed_layer_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The speed layer's metrics table: antenna, user and app rows of the closed windows."""
-    return replay.stream_metrics(*_inputs(spark, folder), rule=FIVE_MINUTE_RULE)
+    return stream_metrics(spark, folder, (APP,))
 
 
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return replay.stream_late_events(*_inputs(spark, folder), FIVE_MINUTE_RULE)
 
 
-def stream_users_over_quota(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_quota_alerts(*_inputs(spark, folder), HOURLY_RULE)
+def stream_users_over_quota(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream the feed into a table of users over their hourly quota until caught up; return the table."""
+    root = root or scratch_folder(spark, "stream-alerts")
+    alerts = quota_alerts(punctual_stream(spark, folder, ("email", "quota"), HOURLY_RULE)).select(*QUOTA_REPORT_COLUMNS)
+    run_to_end(start_table_writer(alerts, f"{root}/alerts", f"{root}/checkpoints/alerts", AVAILABLE_NOW))
+    return spark.read.schema(QUOTA_REPORT_SCHEMA).parquet(f"{root}/alerts")
 
 
 def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return replay.stream_batch_reconciliation(*_inputs(spark, folder), FIVE_MINUTE_RULE)
 
 
-def speed_layer_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The metrics table of the speed layer over the whole feed (all three metrics)."""
-    return speed_layer_metrics(spark, folder)
+def speed_layer_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream the feed into the lake and the metrics table under ``root`` until caught up; return the metrics table."""
+    root = root or scratch_folder(spark, "speed-layer")
+    ingest = start_lake_ingest(feed.message_files(spark, folder), f"{root}/device_lake", AVAILABLE_NOW)
+    metrics = stream_metrics(spark, folder, FIVE_MINUTE_METRICS, root)
+    run_to_end(ingest)
+    return metrics
 
 
 def watermark_delay_backtest(spark: SparkSession, folder: str) -> DataFrame:

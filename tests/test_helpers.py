@@ -9,7 +9,7 @@ import pytest
 from netmeter.__main__ import main
 from netmeter.functions.time import LakeHour
 from netmeter.operators.enrich import measured_size_bytes, sized_for_broadcast
-from netmeter.operators.feed import spread_for_parsing
+from netmeter.operators.feed import decode_events
 from netmeter.schemas import USER_SCHEMA
 from netmeter.sources import tables
 
@@ -32,12 +32,10 @@ def test_broadcast_only_within_the_measured_limit(spark):
     assert "merge" in plan(sized_for_broadcast(users, size - 1)).lower()
 
 
-def test_parsing_is_spread_only_when_partitions_are_few(spark, medium):
+def test_parsing_is_spread_on_request_only(spark, medium):
     messages = tables.read_messages(spark, medium)
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_for_parsing(messages).rdd.getNumPartitions() >= cores
-    many = messages.repartition(cores * 2)
-    assert spread_for_parsing(many) is many
+    assert decode_events(messages).rdd.getNumPartitions() == messages.rdd.getNumPartitions()
+    assert decode_events(messages, parse_tasks=5).rdd.getNumPartitions() == 5
 
 
 def test_archive_and_compact_commands(spark, odd):
