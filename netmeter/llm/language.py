@@ -120,7 +120,7 @@ def train(labelled: DataFrame, text_col: str, language_col: str, per_language: i
     def grams(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch[batch["text"].map(lambda text: bool(LETTER.search(text)))]
-            yield pd.DataFrame({"language": batch["language"], "grams": [ngrams(text) for text in batch["text"]], "hash": batch["hash"]})
+            yield pd.DataFrame({"language": batch["language"], "grams": pd.Series(map(ngrams, batch["text"]), batch.index, object), "hash": batch["hash"]})
 
     small = rows.withColumn("hash", F.xxhash64("text")).where(_below(last)).dropDuplicates(["language", "hash"])
     sample = small.mapInPandas(grams, "language string, grams array<long>, hash long").toPandas().sort_values(["language", "hash"])
