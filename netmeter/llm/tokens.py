@@ -36,7 +36,9 @@ class TextEncoder:
             raise ValueError(f"{path}: this tokenizer joins characters across white space or before punctuation")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        parts = (texts[at : at + 500] for at in range(0, len(texts), 500))  # small enough for the processor's cache
+        encoded = (self.tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
+        return [array("I", one.ids).tobytes() for part in encoded for one in part]
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
