@@ -11,10 +11,13 @@ from itertools import islice
 
 from tokenizers import Tokenizer
 
-SPACES = re.compile(r"\s\s")
+#: Runs of white space, and all white space but the space and the line break.
+SPACES = ["  ", " \n", "\n ", "\n\n", *(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n")]
 #: A full stop or comma between a letter and white space is a token of its own, or several.
 STOP = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \n])")
 CUT = "\0"
+#: Pieces encoded in one call.
+BATCH = 100
 
 
 class TextEncoder:
@@ -24,7 +27,7 @@ class TextEncoder:
     with punctuation, so a text may be cut before each single space, around
     each single line break and before a full stop or comma that ends a word.  The pieces recur, and their
     ids are remembered: most of a text is looked up instead of encoded again.
-    Texts with runs of white space are encoded whole.  At most ``most`` pieces are
+    Texts with runs of white space, or other white space than these two, are encoded whole.  At most ``most`` pieces are
     remembered; those not seen for longest are forgotten first.
     """
 
@@ -36,7 +39,7 @@ class TextEncoder:
             raise ValueError(f"{path}: this tokenizer joins characters across white space or before punctuation")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        parts = (texts[at : at + 500] for at in range(0, len(texts), 500))  # small enough for the processor's cache
+        parts = (texts[at : at + BATCH] for at in range(0, len(texts), BATCH))  # small enough for the processor's cache
         encoded = (self.tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
         return [array("I", one.ids).tobytes() for part in encoded for one in part]
 
@@ -48,7 +51,7 @@ class TextEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         texts = iter(texts)
         while some := list(islice(texts, 200)):
-            cut = [None if text and (CUT in text or SPACES.search(text)) else self._pieces(text or "") for text in some]
+            cut = [None if text and (CUT in text or any(space in text for space in SPACES)) else self._pieces(text or "") for text in some]
             found = [[] if pieces is None else list(map(self.known.get, pieces)) for pieces in cut]
             new = self._learn({piece for pieces, ids in zip(cut, found, strict=True) if None in ids for piece in _unknown(pieces, ids)})
             for text, pieces, ids in zip(some, cut, found, strict=True):
