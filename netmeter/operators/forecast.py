@@ -1,54 +1,64 @@
-"""Next-hour quota forecast from recent hourly usage.
-
-For every user (id, e-mail, quota) and every hour with usage, the usage of
-the next hour is forecast as the mean of the user's usage over the last
-``lookback`` clock hours, hours without traffic counting as zero.  A user is
-flagged when the forecast exceeds the quota.  The actual usage of the
-forecast hour is joined back, so the same output measures how well the
-forecast does (``actual_over`` against ``predicted_over``).
-
-The moving window is partitioned by user and ordered by hour, so each
-partition holds one row per active hour of one user: it grows with the time
-span, not with the traffic, even for a gateway account carrying a large
-share of all events.
+"""Forecast of the users who will exceed their quota in the next hour.
+
+Usage comes in bursts, so a mean of the last hours says little about the next
+one.  How often a user exceeded the quota before, and how busy that hour of the
+day is for all users, say more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netmeter.functions.time import LakeHour
 from netmeter.operators.usage_reports import hourly_user_usage
+from netmeter.session import checkpoint_root
 
 HOUR_SECONDS = 3600
+USER = ["id", "email", "quota"]
 
 
-def next_hour_quota_forecast(enriched: DataFrame, lookback: int = 3) -> DataFrame:
-    """One row per user and forecast hour: forecast, flag and the actual outcome.
+def next_hour_quota_forecast(
+    enriched: DataFrame, users: DataFrame, after: str | datetime | None = None, days: int = 14, min_chance: float = 0.1
+) -> DataFrame:
+    """One row per user with a quota, idle ones included, for the hour that follows ``after``.
 
-    The forecast and the actual next-hour usage come from the same ordered
-    window over the user's hours, so no join is needed.
+    ``after`` is an instant with a UTC offset; without it, the last hour with
+    traffic of several users counts (a device with a wrong clock is alone in its hour).  ``chance`` is the share of the past ``days`` in which the user's hours were over
+    quota, times how much more often than on average all users exceed theirs at
+    this hour of the day (one average day is added, so that a short history does
+    not swing it).  ``predicted_over`` marks chances of ``min_chance`` or more.
+    Without such an hour the forecast hour is null and all chances are zero.
     """
-    usage = hourly_user_usage(enriched.where(F.col("quota").isNotNull())).where(F.col("usage").isNotNull())
-    user = ["id", "email", "quota"]
-    hour_s = F.unix_seconds("timestamp")
-    ordered = Window.partitionBy(*user).orderBy(hour_s)
-    recent = ordered.rangeBetween(-(lookback - 1) * HOUR_SECONDS, 0)
-    next_hour = F.col("timestamp") + F.expr("INTERVAL 1 HOUR")
-    actual = F.when(F.lead("timestamp").over(ordered) == next_hour, F.lead("usage").over(ordered))
-    forecast = usage.select(
-        *user,
-        next_hour.alias("timestamp"),
-        (F.sum("usage").over(recent).cast("double") / F.lit(float(lookback))).alias("forecast_usage"),
-        actual.alias("actual_usage"),
-    )
-    return forecast.select(
-        "timestamp",
-        "id",
-        "email",
-        "quota",
-        "forecast_usage",
-        (F.col("forecast_usage") > F.col("quota")).alias("predicted_over"),
-        "actual_usage",
-        F.coalesce(F.col("actual_usage") > F.col("quota"), F.lit(False)).alias("actual_over"),
+    checkpoint_root(enriched.sparkSession)
+    hour = F.floor(F.unix_seconds("timestamp") / HOUR_SECONDS)
+    events = enriched.where(F.col("quota").isNotNull())
+    last = None
+    if after is not None:
+        last = int(LakeHour.parse(after).start().timestamp()) // HOUR_SECONDS
+        events = events.where(hour <= last)
+    shared = events.groupBy(hour.alias("hour")).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    first, latest = shared.agg(F.min("hour"), F.max("hour")).first()
+    last = latest if last is None else last
+    coming = None if last is None else last + 1
+    start = coming if first is None else max(first, coming - 24 * days)
+    hours = 1 if first is None else coming - start
+
+    breaches = hourly_user_usage(events.where((hour >= start) & (hour < coming))).where(F.col("usage") > F.col("quota"))
+    same_hour = ((F.lit(coming) - hour) % 24 == 0).cast("long")
+    idle = users.where(F.col("id").isNotNull() & F.col("quota").isNotNull()).select(*USER, F.lit(0).alias("over"), F.lit(0).alias("same_hour"))
+    counted = idle.unionAll(breaches.select(*USER, F.lit(1), same_hour)).groupBy(*USER)
+    history = counted.agg(F.sum("over").alias("hours_over"), F.sum("same_hour").alias("same_hour")).checkpoint()
+    total, at_this_hour = history.agg(F.sum("hours_over"), F.sum("same_hour")).first()
+    average = (total or 0) / hours
+    busy = (at_this_hour + average) / (hours // 24 + 1) / average if average else 1.0
+    chance = F.least(F.lit(1.0), F.col("hours_over") / F.lit(float(hours)) * F.lit(busy))
+    return history.select(
+        F.timestamp_seconds(F.lit(coming).cast("long") * HOUR_SECONDS).alias("timestamp"),
+        *USER,
+        "hours_over",
+        chance.alias("chance"),
+        (chance >= min_chance).alias("predicted_over"),
     )

@@ -248,9 +248,12 @@ def normalized_name(col: str) -> F.Column:
 
 
 def app_name_variants(lake: DataFrame) -> DataFrame:
-    """Application names that differ only in case or surrounding white space."""
-    rows = lake.where(F.col("app").isNotNull())
-    grouped = rows.groupBy(normalized_name("app").alias("normalized")).agg(
-        F.sort_array(F.collect_set("app")).alias("variants"), F.count(F.lit(1)).alias("rows")
+    """Application names that differ only in case or surrounding white space.
+
+    Rows are counted by raw name first, so only the few names are normalised.
+    """
+    names = lake.where(F.col("app").isNotNull()).groupBy("app").agg(F.count(F.lit(1)).alias("rows"))
+    grouped = names.groupBy(normalized_name("app").alias("normalized")).agg(
+        F.sort_array(F.collect_set("app")).alias("variants"), F.sum("rows").alias("rows")
     )
     return grouped.where(F.size("variants") >= 2)

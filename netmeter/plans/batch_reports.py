@@ -222,4 +222,4 @@ def ingest_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_hour_quota_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.next_hour_quota_forecast(enriched_lake(spark, folder))
+    return forecast.next_hour_quota_forecast(enriched_lake(spark, folder), tables.read_users(spark, folder))

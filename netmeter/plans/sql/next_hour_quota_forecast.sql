@@ -1,18 +1,23 @@
--- Next-hour usage forecast per user: mean of the last three clock hours (absent hours count 0), with the actual outcome.
-WITH g AS (
-  SELECT time_bucket(INTERVAL '1 hour', l."timestamp") AS w, l.id, u.email, u.quota, sum(l.bytes) AS usage
+-- Chance of each user to exceed the quota in the hour after the last one in which several users had traffic, from two weeks of history.
+WITH events AS (
+  SELECT CAST(floor(epoch(l."timestamp") / 3600) AS BIGINT) AS h, l.id, u.email, u.quota, l.bytes
   FROM device_lake l JOIN user_metadata u ON l.id = u.id
   WHERE l."timestamp" IS NOT NULL AND u.quota IS NOT NULL
-  GROUP BY 1, 2, 3, 4
-), h AS (SELECT * FROM g WHERE usage IS NOT NULL),
-f AS (
-  SELECT w + INTERVAL '1 hour' AS ts, id, email, quota,
-         CAST(sum(usage) OVER (PARTITION BY id, email, quota ORDER BY w
-                               RANGE BETWEEN INTERVAL '2 hours' PRECEDING AND CURRENT ROW) AS DOUBLE) / 3.0 AS forecast_usage,
-         CASE WHEN lead(w) OVER (PARTITION BY id, email, quota ORDER BY w) = w + INTERVAL '1 hour'
-              THEN lead(usage) OVER (PARTITION BY id, email, quota ORDER BY w) END AS actual_usage
-  FROM h
+), span AS (
+  SELECT max(h) + 1 AS coming, max(h) + 1 - greatest(min(h), max(h) + 1 - 14 * 24) AS hours
+  FROM (SELECT h FROM events GROUP BY h HAVING min(id) < max(id))
+), breaches AS (
+  SELECT h, id, email, quota FROM events, span WHERE h >= coming - hours AND h < coming GROUP BY h, id, email, quota HAVING sum(bytes) > quota
+), busy AS (
+  SELECT count(*) / any_value(hours) AS average, count(*) FILTER ((coming - h) % 24 = 0) AS same_hour FROM breaches, span
+), history AS (
+  SELECT u.id, u.email, u.quota, count(b.h) AS hours_over
+  FROM (SELECT DISTINCT id, email, quota FROM user_metadata WHERE id IS NOT NULL AND quota IS NOT NULL) u
+  LEFT JOIN breaches b ON b.id = u.id AND b.quota = u.quota AND b.email IS NOT DISTINCT FROM u.email
+  GROUP BY u.id, u.email, u.quota
+), forecast AS (
+  SELECT make_timestamp(coming * 3600 * 1000000) AS "timestamp", id, email, quota, hours_over,
+         least(1.0, hours_over / hours * coalesce((same_hour + average) / (hours // 24 + 1) / nullif(average, 0), 1.0)) AS chance
+  FROM history, span, busy
 )
-SELECT ts AS "timestamp", id, email, quota, forecast_usage, forecast_usage > quota AS predicted_over,
-       CAST(actual_usage AS BIGINT) AS actual_usage, coalesce(actual_usage > quota, false) AS actual_over
-FROM f
+SELECT *, chance >= 0.1 AS predicted_over FROM forecast

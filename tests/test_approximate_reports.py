@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from netmeter.operators import feed, usage_reports
+from netmeter.operators import feed, forecast, usage_reports
 from netmeter.operators.enrich import enrich
 from netmeter.plans import batch_reports
 from netmeter.sources import tables
@@ -63,10 +63,21 @@ def test_delay_percentiles_are_within_a_tenth_of_a_percent(spark, request, scale
             assert _rank_ok(values, q, p * len(values), 0.001), (r.partition, p)
 
 
-def test_forecast_flags_follow_the_moving_average(spark, odd):
-    df = batch_reports.next_hour_quota_forecast(spark, odd).drop("timestamp").toPandas()
-    assert len(df) > 0
-    assert (df.predicted_over == (df.forecast_usage > df["quota"])).all()
-    known = df[df.actual_usage.notna()]
-    assert (known.actual_over == (known.actual_usage > known["quota"])).all()
-    assert pd.api.types.is_float_dtype(df.forecast_usage)
+def test_forecast_finds_more_breaches_than_the_last_hours_do(spark, medium):
+    """Forecasts of one day's hours against what happened, and against flagging users by their mean usage of three hours."""
+    users = tables.read_users(spark, medium)
+    enriched = enrich(tables.read_lake(spark, medium), users, ("email", "quota")).where("timestamp < '2026-09-15'").checkpoint()
+    usage = usage_reports.hourly_user_usage(enriched).where("quota is not null").toPandas()
+    flags = hits = mean_flags = mean_hits = 0
+    for hour in pd.date_range("2026-09-14 08:00", periods=12, freq="h"):
+        found = forecast.next_hour_quota_forecast(enriched, users, (hour - pd.Timedelta(hours=1)).tz_localize("UTC").to_pydatetime())
+        assert found.count() == users.where("id is not null and quota is not null").select("id", "email", "quota").distinct().count()
+        now = usage[usage.timestamp == hour]
+        over = set(now[now.usage > now["quota"]].id)
+        flagged = {row.id for row in found.where("predicted_over").collect()}
+        recent = usage[(usage.timestamp < hour) & (usage.timestamp >= hour - pd.Timedelta(hours=3))].groupby(["id", "quota"]).usage.sum().reset_index()
+        by_mean = set(recent[recent.usage / 3 > recent["quota"]].id)
+        flags, hits = flags + len(flagged), hits + len(flagged & over)
+        mean_flags, mean_hits = mean_flags + len(by_mean), mean_hits + len(by_mean & over)
+    print(f"{hits} hits in {flags} flags; by mean usage {mean_hits} in {mean_flags}")
+    assert hits / flags > mean_hits / mean_flags
