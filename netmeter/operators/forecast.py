@@ -46,13 +46,13 @@ def next_hour_quota_forecast(
     start = coming if first is None else max(first, coming - 24 * days)
     hours = 1 if first is None else coming - start
 
-    breaches = hourly_user_usage(events.where((hour >= start) & (hour < coming))).where(F.col("usage") > F.col("quota"))
-    same_hour = ((F.lit(coming) - hour) % 24 == 0).cast("long")
-    idle = users.where(F.col("id").isNotNull() & F.col("quota").isNotNull()).select(*USER, F.lit(0).alias("over"), F.lit(0).alias("same_hour"))
-    counted = idle.unionAll(breaches.select(*USER, F.lit(1), same_hour)).groupBy(*USER)
-    history = counted.agg(F.sum("over").alias("hours_over"), F.sum("same_hour").alias("same_hour")).checkpoint()
-    total, at_this_hour = history.agg(F.sum("hours_over"), F.sum("same_hour")).first()
-    average = (total or 0) / hours
+    same_hour = ((F.lit(coming) - hour) % 24 == 0).cast("long").alias("same_hour")
+    usage = hourly_user_usage(events.where((hour >= start) & (hour < coming)))
+    breaches = usage.where(F.col("usage") > F.col("quota")).select(*USER, same_hour).checkpoint()
+    total, at_this_hour = breaches.agg(F.count("*"), F.coalesce(F.sum("same_hour"), F.lit(0))).first()
+    idle = users.where(F.col("id").isNotNull() & F.col("quota").isNotNull()).select(*USER, F.lit(0).alias("over"))
+    history = idle.unionAll(breaches.select(*USER, F.lit(1))).groupBy(*USER).agg(F.sum("over").alias("hours_over"))
+    average = total / hours
     busy = (at_this_hour + average) / (hours // 24 + 1) / average if average else 1.0
     chance = F.least(F.lit(1.0), F.col("hours_over") / F.lit(float(hours)) * F.lit(busy))
     return history.select(
