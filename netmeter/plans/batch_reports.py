@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netmeter.functions.time import FIVE_MINUTES, HOUR
-from netmeter.operators import consistency, dimension, feed, forecast, telemetry, usage_reports
+from netmeter.operators import consistency, dimension, feed, forecast, sessions, telemetry, usage_reports
+from netmeter.operators import user_history as history
 from netmeter.operators.enrich import enrich, unknown_user_rows
 from netmeter.operators.metrics import (
     ANTENNA,
@@ -223,3 +224,18 @@ def ingest_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_hour_quota_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.next_hour_quota_forecast(enriched_lake(spark, folder), tables.read_users(spark, folder))
+
+
+# --- sessions and past quotas -------------------------------------------------
+
+
+def usage_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.usage_sessions(tables.read_lake(spark, folder))
+
+
+def user_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.user_history(tables.read_users(spark, folder), tables.read_user_feed(spark, folder))
+
+
+def quota_breaches_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return history.quota_breaches_as_of(feed.decode_events(tables.read_messages(spark, folder)), user_history(spark, folder))

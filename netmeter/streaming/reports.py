@@ -17,8 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netmeter.functions.time import HOUR
-from netmeter.operators.metrics import ANTENNA, APP, FIVE_MINUTE_METRICS, USER, Metric
+from netmeter.functions.time import HOUR, hour_start
+from netmeter.operators.enrich import enrich
+from netmeter.operators.metrics import ANTENNA, APP, FIVE_MINUTE_METRICS, USER, Metric, combined_bytes
 from netmeter.schemas import METRIC_COLUMNS, METRIC_SCHEMA, QUOTA_REPORT_COLUMNS, QUOTA_REPORT_SCHEMA
 from netmeter.session import scratch_folder
 from netmeter.sources import feed, tables
@@ -91,3 +92,18 @@ def speed_layer_job(spark: SparkSession, folder: str, root: str | None = None) -
 def watermark_delay_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Joined events and bytes the speed layer would drop under delays of 1 to 30 minutes."""
     return replay.delay_backtest(*_inputs(spark, folder))
+
+
+def traffic_serving_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly traffic per antenna, user and app: from the lake where it has the hour, else from the speed layer."""
+    lake = enrich(tables.read_lake(spark, folder), tables.read_users(spark, folder), ())
+    return serving_view(combined_bytes(lake, FIVE_MINUTE_METRICS), stream_metrics(spark, folder, FIVE_MINUTE_METRICS))
+
+
+def serving_view(batch: DataFrame, speed: DataFrame) -> DataFrame:
+    """Hourly ``batch`` totals, and the five-minute ``speed`` totals summed to hours where ``batch`` has no row."""
+    batch = batch.where(F.col("timestamp").isNotNull())
+    hourly = speed.groupBy(hour_start("timestamp").alias("timestamp"), "id", "type").agg(F.sum("value").alias("value"))
+    uncovered = hourly.join(batch.select("timestamp").distinct(), "timestamp", "left_anti")
+    columns = [*METRIC_COLUMNS, "layer"]
+    return batch.withColumn("layer", F.lit("batch")).select(columns).unionAll(uncovered.withColumn("layer", F.lit("speed")).select(columns))
