@@ -73,7 +73,8 @@ def drop_recurring_lines(
     A copied document repeats all its lines, and that alone makes none of them
     boilerplate.  So each group of near copies counts as one document.  Chance
     does not repeat long lines: those of over ``long_words`` words go at
-    ``min_docs_long`` documents.  Lines of fewer than ``min_words`` words
+    ``min_docs_long`` documents.  A leaf has the template of its most frequent words, and
+    each line that recurs often enough without matching it is a further one.  Lines of fewer than ``min_words`` words
     always stay.  A document that would lose all its lines keeps them: whether
     to keep such a document is for a search for duplicates to decide.  Null and empty texts stay as they are.
     """
@@ -103,7 +104,11 @@ def drop_recurring_lines(
     alike = by_line.join(template, "leaf").where(equal >= F.size("words") * same_places).select("leaf", "line_key")
     enough = by_source.join(alike, ["leaf", "line_key"]).select("leaf", "source", "needed").distinct()
     enough = enough.groupBy("leaf").agg(F.count("*").alias("docs"), F.first("needed").alias("needed")).where("docs >= needed")
-    recurring = alike.join(enough, "leaf").select("leaf", "line_key")
+    recurring = kept(alike.join(enough, "leaf").select("leaf", "line_key"))
+
+    rest = by_line.join(recurring, ["leaf", "line_key"], "left_anti")
+    further = rest.where("docs >= needed").select("leaf", F.col("words").alias("template"))
+    recurring = recurring.unionAll(rest.join(further, "leaf").where(equal >= F.size("words") * same_places).select("leaf", "line_key").distinct())
     dropped = kept(candidates.join(recurring, ["leaf", "line_key"]).select("text_key", "line_key"))
     drops = dropped.groupBy("text_key").agg(F.collect_set("line_key").alias("drops"))
     if measured_size_bytes(dropped) <= broadcast_threshold(dropped):
