@@ -64,8 +64,8 @@ class Layer:
     ends: np.ndarray
 
 
-def readable(data: bytes) -> str | None:
-    """The text that bytes hold, unpacked as often as they are compressed; None if it isn't text."""
+def unpacked(data: bytes) -> bytes:
+    """Bytes unpacked as often as they are compressed."""
     seen: set[bytes] = set()
     while data not in seen:
         seen.add(data)
@@ -74,11 +74,7 @@ def readable(data: bytes) -> str | None:
                 with suppress(ValueError, EOFError, OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
                     data = unpack(data)
                     break
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text.translate({9: 32, 10: 32, 13: 32}).isprintable() else None
+    return data
 
 
 def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], tuple[str, list[int]] | None]) -> Layer | None:
@@ -98,11 +94,12 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], tuple[s
     return Layer("".join([*text, layer.text[at:]]), np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]))
 
 
-def _percent(run: str) -> tuple[str, list[int]] | None:
+def _percent(run: str) -> tuple[str, list[int]]:
+    data = bytes.fromhex(run.replace("%", ""))
     try:
-        text = bytes.fromhex(run.replace("%", "")).decode()
+        text = data.decode()
     except UnicodeDecodeError:
-        return None
+        return data.decode("latin-1"), [3] * len(data)
     return text, [3 * len(c.encode()) for c in text]
 
 
@@ -137,16 +134,16 @@ def _payloads(layer: Layer) -> Iterator[Layer]:
 
 
 def _inside(layer: Layer, run: re.Match, data: bytes, exact: bool) -> Iterator[Layer]:
-    text = readable(data)
-    if not text:
+    """The layer that bytes hold, one character for each byte: secrets are ASCII, whatever the encoding around them."""
+    inner = unpacked(data)
+    if not inner:
         return
-    first = np.zeros(len(text), np.int64) + run.start()
-    last = np.zeros(len(text), np.int64) + run.end() - 1
-    if exact and text.encode() == data:  # not compressed: three bytes stand in four characters
-        size = np.array([len(c.encode()) for c in text])
-        edge = np.concatenate(([0], np.cumsum(size)))
+    first = np.zeros(len(inner), np.int64) + run.start()
+    last = np.zeros(len(inner), np.int64) + run.end() - 1
+    if exact and inner == data:  # not compressed: three bytes stand in four characters
+        edge = np.arange(len(data) + 1)
         first, last = run.start() + edge[:-1] * 4 // 3, run.start() + (edge[1:] * 4 + 2) // 3 - 1
-    yield Layer(text, layer.starts[first], layer.ends[last])
+    yield Layer(inner.decode("latin-1"), layer.starts[first], layer.ends[last])
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
