@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -29,7 +28,10 @@ PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\[uUx]([0-9A-Fa-f]+)")
 #: Fewer characters hold no secret of any kind.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++(?=[=\"'),;]*+[ \t\r]*+(?:\n|\Z)))*+={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
+#: Bytes without such a run hold neither a secret nor a further layer.
+LEGIBLE = re.compile(rb"[!-~]{6}")
 #: First bytes of compressed data, and how to unpack it.
 COMPRESSED: list[tuple[bytes, Callable[[bytes], bytes]]] = [
     (b"\x1f\x8b", lambda data: zlib.decompress(data, 31)),
@@ -41,6 +43,7 @@ COMPRESSED: list[tuple[bytes, Callable[[bytes], bytes]]] = [
     (b"\xfd7zXZ\x00", lzma.decompress),
     (b"\x28\xb5\x2f\xfd", lambda data: zstandard.ZstdDecompressor().decompressobj().decompress(data)),
 ]
+MAGIC = re.compile(b"|".join(re.escape(magic) for magic, _ in COMPRESSED))
 
 
 def secrets(text: str) -> Iterator[tuple[int, str, int]]:
@@ -117,33 +120,56 @@ def _escapes(run: str) -> tuple[str, list[int]] | None:
     return text, widths
 
 
+def _base64_runs(text: str) -> Iterator[np.ndarray]:
+    """Places of the characters of each base64 run.  Lines of equal width and a last one that is not longer are one run."""
+    for block in BASE64.finditer(text):
+        run, width, last = [], 0, 0
+        for line in BASE64_LINE.finditer(text, block.start(), block.end()):
+            size = line.end() - line.start()
+            if run and (last < width or size > width):
+                yield np.concatenate(run)
+                run = []
+            width, last = size if not run else width, size
+            run.append(np.arange(line.start(), line.end()))
+        yield np.concatenate(run)
+
+
 def _payloads(layer: Layer) -> Iterator[Layer]:
-    """Parts of a layer that hold bytes: base64, and percent escapes of compressed data."""
-    for run in BASE64.finditer(layer.text):
-        data = run[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(data + "=" * (-len(data) % 4))
-        except binascii.Error:
-            continue
-        yield from _inside(layer, run, data, exact=True)
+    """Parts of a layer that hold bytes: base64, and percent escapes of compressed data.
+
+    What stands before a payload, such as the path of a URL, can belong to the
+    same run of characters, so each run is decoded from its first four places.
+    """
+    for places in _base64_runs(layer.text):
+        run = "".join(layer.text[a : b + 1] for a, b in _stretches(places))
+        coded = run.rstrip("=").replace("-", "+").replace("_", "/")
+        for skip in range(4):
+            part = coded[skip:]
+            part = part[:-1] if len(part) % 4 == 1 else part
+            data = base64.b64decode(part + "=" * (-len(part) % 4))
+            if LEGIBLE.search(data):
+                edge = np.arange(len(data) + 1)
+                first, last = places[skip + edge[:-1] * 4 // 3], places[skip + (edge[1:] * 4 + 2) // 3 - 1]
+                yield Layer(data.decode("latin-1"), layer.starts[first], layer.ends[last])
+            for magic in MAGIC.finditer(data):
+                if magic.start() % 3 == 0:
+                    yield from _inside(layer, places[skip + magic.start() // 3 * 4], places[-1], data[magic.start() :])
     if "%" in layer.text:
         for run in PERCENT.finditer(layer.text):
-            data = bytes.fromhex(run[0].replace("%", ""))
-            if any(data.startswith(magic) for magic, _ in COMPRESSED):
-                yield from _inside(layer, run, data, exact=False)
+            yield from _inside(layer, run.start(), run.end() - 1, bytes.fromhex(run[0].replace("%", "")))
+
+
+def _stretches(places: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last of the places that follow each other without a gap."""
+    gaps = np.flatnonzero(np.diff(places) > 1)
+    return zip(places[np.append(0, gaps + 1)].tolist(), places[np.append(gaps, len(places) - 1)].tolist(), strict=True)
 
 
-def _inside(layer: Layer, run: re.Match, data: bytes, exact: bool) -> Iterator[Layer]:
-    """The layer that bytes hold, one character for each byte: secrets are ASCII, whatever the encoding around them."""
+def _inside(layer: Layer, first: int, last: int, data: bytes) -> Iterator[Layer]:
+    """The layer that compressed bytes hold, one character for each byte: secrets are ASCII, whatever the encoding around them."""
     inner = unpacked(data)
-    if not inner:
-        return
-    first = np.zeros(len(inner), np.int64) + run.start()
-    last = np.zeros(len(inner), np.int64) + run.end() - 1
-    if exact and inner == data:  # not compressed: three bytes stand in four characters
-        edge = np.arange(len(data) + 1)
-        first, last = run.start() + edge[:-1] * 4 // 3, run.start() + (edge[1:] * 4 + 2) // 3 - 1
-    yield Layer(inner.decode("latin-1"), layer.starts[first], layer.ends[last])
+    if inner != data and LEGIBLE.search(inner):
+        yield Layer(inner.decode("latin-1"), np.full(len(inner), layer.starts[first]), np.full(len(inner), layer.ends[last]))
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
