@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 3
+#: Unrelated texts do not reach this alignment score by chance.
+SURE_SCORE = 20
 
 
 def lower(text: str) -> str:
@@ -84,7 +86,7 @@ class Items:
 
 
 def matches(items: Items, text: str, min_share: float) -> Iterator[tuple[int, float, int, int]]:
-    """The best alignment with each item that scores at least ``min_share`` of the item's words: item, score, first and last word."""
+    """The best alignment with each item that scores ``min_share`` of the item's words or ``SURE_SCORE``: item, score, first and last word."""
     words = items.numbered(text)
     windows = defaultdict(list)
     for place in items.found(words, items.keys):
@@ -97,12 +99,13 @@ def matches(items: Items, text: str, min_share: float) -> Iterator[tuple[int, fl
                 windows[item].append([low, high])
     for item, places in windows.items():
         own, best = items.words[item], (0.0, 0, 0)
+        least = min(min_share * len(own), SURE_SCORE)
         for low, high in places:
             passage = words[low:high]
-            if np.isin(own, passage).sum() < min_share * len(own):
+            if np.isin(own, passage).sum() < least:
                 continue  # no alignment can score more than the words in common
             score, end = align(own, passage)
-            if score >= min_share * len(own) and score / len(own) > best[0]:
+            if score >= least and score / len(own) > best[0]:
                 _, back = align(own[::-1], passage[:end][::-1])
                 best = (score / len(own), low + end - back, low + end - 1)
         if best[0]:
@@ -120,7 +123,7 @@ def contaminated(
     spacing: int = 4,
     block_items: int = 20_000,
 ) -> DataFrame:
-    """Documents that hold a test item or an edited copy of one.
+    """Documents that hold a test item, an edited copy or a long excerpt of one.
 
     Returns a row for each document and item that match: ``id``, ``item_id``,
     ``score`` (alignment score as a share of the item's words, 1 for a full
