@@ -32,7 +32,11 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many tokens a unigram tokenizer makes of each document."""
+    """How many tokens a unigram tokenizer makes of each document.
+
+    The model file is a BPE model whose merge ranks are read as unigram scores, so the
+    counts differ from those of the BPE tokenizer itself.
+    """
     found = token_counts.count_tokens(read_table(spark, sf_dir, "documents"), "doc_id", "text", tokenizer_file("piece_bpe_32k.model"))
     return found.withColumnRenamed("id", "doc_id")
 
