@@ -99,30 +99,48 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id:
 
 
 def pack(
-    docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int = 0, capacity: int = 2048, shares: int = 256
+    docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int = 0, capacity: int = 2048, share_pieces: int = 100_000
 ) -> DataFrame:
     """Pack documents into sequences of at most ``capacity`` tokens, leaving little room unused.
 
     Returns the rows of :func:`pieces` with ``sequence_id`` and ``offset``, the piece's place in its sequence; places
     are gapless.  Null and empty texts are an end token alone.  Documents that repeat are packed as often as they occur.
 
-    Pieces of one length are ranked in ``shares`` separate shares, since one length may hold a large part of the table.
+    Pieces of full length have a sequence of their own and are not ranked.  All others are ranked in shares of
+    about ``share_pieces`` pieces of one length, since one length may hold a large part of the table.
     """
-    share = F.pmod(F.xxhash64("id", "piece", F.monotonically_increasing_id()), F.lit(shares)).cast("int")
-    cut = kept(pieces(docs, id_col, text_col, tokenizer, end_id, capacity, compressed=True).withColumn("share", share))
-    sizes = cut.groupBy("length", "share").count().toPandas().sort_values(["length", "share"], ignore_index=True)
-    before = np.zeros((capacity + 1, shares), np.int64)
-    before[sizes["length"], sizes["share"]] = sizes["count"]
-    runs = plan({length: int(total) for length, total in enumerate(before.sum(1)) if total}, capacity)
-    before = before.cumsum(1) - before
-    shared = docs.sparkSession.sparkContext.broadcast((runs, before))
+    cut = kept(pieces(docs, id_col, text_col, tokenizer, end_id, capacity, compressed=True).withColumn("row", F.monotonically_increasing_id()))
+    counts = {length: number for length, number in cut.groupBy("length").count().collect() if length < capacity}
+    runs = plan(counts, capacity)
+    shares = np.zeros(capacity + 1, np.int64)
+    shares[list(counts)] = [-(-number // share_pieces) for number in counts.values()]
+    # Only lengths with several shares are counted again.
+    many = [length for length in counts if shares[length] > 1]
+    of_length = F.element_at(F.create_map(*(F.lit(value) for length in many for value in (length, int(shares[length])))), F.col("length")) if many else F.lit(1)
+    share = F.coalesce(F.pmod(F.xxhash64("row"), of_length), F.lit(0)).cast("int")
+    cut = cut.withColumn("share", share)
+    first = np.cumsum(shares) - shares
+    before = np.zeros(shares.sum() + 1, np.int64)
+    if many:
+        for length, at, number in cut.where(F.col("length").isin(many)).groupBy("length", "share").count().collect():
+            before[first[length] + at] = number
+        for length in many:
+            own = slice(first[length], first[length] + shares[length])
+            before[own] = before[own].cumsum() - before[own]
+    shared = docs.sparkSession.sparkContext.broadcast((runs, first, before))
+    used = int((runs[:, 4] + runs[:, 2]).max(initial=0))
 
     def place(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        (runs, before), unpack = shared.value, zstandard.ZstdDecompressor().decompress
+        runs, first, before = shared.value
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            length = batch["length"].to_numpy()
-            sequence, offset = places(runs, length, before[length, batch["share"]] + batch["rank"].to_numpy() - 1)
-            yield batch.drop(columns=["share", "rank"]).assign(tokens=batch["tokens"].map(unpack), sequence_id=sequence, offset=offset)
-
-    ranked = cut.withColumn("rank", F.row_number().over(Window.partitionBy("length", "share").orderBy("id", "piece")).cast("long"))
+            length, full = batch["length"].to_numpy(), batch["rank"].to_numpy() == 0
+            sequence, offset = used + batch["row"].to_numpy(), np.zeros(len(batch), np.int64)
+            rank = before[first[length] + batch["share"].to_numpy()] + batch["rank"].to_numpy() - 1
+            sequence[~full], offset[~full] = places(runs, length[~full], rank[~full])
+            yield batch.drop(columns=["row", "share", "rank"]).assign(tokens=batch["tokens"].map(unpack), sequence_id=sequence, offset=offset)
+
+    by_row = Window.partitionBy("length", "share").orderBy("row")
+    ranked = cut.where(F.col("length") < capacity).withColumn("rank", F.row_number().over(by_row).cast("long"))
+    ranked = ranked.unionAll(cut.where(F.col("length") == capacity).withColumn("rank", F.lit(0).cast("long")))
     return ranked.mapInPandas(place, "id long, piece int, start long, length long, tokens binary, sequence_id long, offset long")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from netmeter.llm import packing, token_counts, token_files
+from netmeter.llm import packing, token_counts, token_files, tokens, window_packing
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 WORDS, BYTES, PIECES = (os.path.join(FOLDER, name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -74,8 +74,47 @@ def test_single_documents_are_read_and_damage_is_noticed(tmp_path):
         list(token_files.read_documents(str(path)))
 
 
-def test_packed_pieces_hold_every_token_once(spark, docs):
-    rows = packing.pack(docs, "doc", "body", BYTES, end_id=0, capacity=64).toPandas().sort_values(["id", "piece"])
+@pytest.mark.parametrize("path", [WORDS, BYTES])
+def test_every_letter_is_encoded_as_by_the_tokenizer(path):
+    letters = [chr(code) for code in range(0x3400) if chr(code).isprintable() or chr(code).isspace()]
+    texts = [f"a{c}. {c}b, {c}, d\n{c}{c}. It's {c}\nÉt{c}é!" for c in letters]
+    exact = Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokens.TextEncoder(path).encode(texts)] == [one.ids for one in exact]
+
+
+@pytest.mark.parametrize("capacity, block", [(64, 4096), (64, 3), (2048, 4096)])
+def test_windows_hold_every_token_once_with_little_padding(spark, docs, capacity, block):
+    rows = window_packing.pack_windows(docs, "doc", "body", BYTES, 1, capacity, block).toPandas().sort_values(["id", "start"])
+    for doc, own in rows.groupby("id"):
+        expected = ids(BYTES, TEXTS[10 - doc], 1)
+        assert b"".join(own["tokens"]) == expected.tobytes() and (own["doc_tokens"] == len(expected)).all()
+        assert (own["start"] == own["length"].cumsum() - own["length"]).all()
+    rows = rows.sort_values(["sequence_id", "offset"])
+    filled = rows.groupby("sequence_id")["length"]
+    assert (filled.cumsum() - rows["length"] == rows["offset"]).all() and filled.sum().max() <= capacity
+    assert all(capacity - n <= capacity // 128 or n & (n - 1) == 0 for n in filled.sum())
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_each_part_goes_to_the_tightest_open_window(seed):
+    lengths = sorted(np.random.default_rng(seed).integers(1, 101, 300).tolist(), reverse=True)
+    room, windows = [], []
+    for at, length in enumerate(lengths):
+        fits = [left for left in room if left >= length]
+        window = len(room) - 1 - room[::-1].index(min(fits)) if fits else len(room)
+        if not fits:
+            room.append(100)
+            windows.append([])
+        room[window] -= length
+        windows[window].append(at)
+    found = window_packing.best_fit(lengths, 100)
+    assert sorted(sum(found, [])) == list(range(300)) and len(found) == len(windows)
+    assert sorted(sum(lengths[at] for at in window) for window in found) == sorted(100 - left for left in room)
+
+
+@pytest.mark.parametrize("share", [2, 100_000])
+def test_packed_pieces_hold_every_token_once(spark, docs, share):
+    rows = packing.pack(docs, "doc", "body", BYTES, end_id=0, capacity=64, share_pieces=share).toPandas().sort_values(["id", "piece"])
     for doc, own in rows.groupby("id"):
         assert b"".join(own["tokens"]) == ids(BYTES, TEXTS[10 - doc], 0).tobytes()
         assert (own["length"].iloc[1:] == 64).all() and (own["start"] == own["length"].cumsum() - own["length"]).all()
@@ -102,5 +141,6 @@ def test_plans_place_everything_in_few_sequences(seed):
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc long, body string")
     assert packing.pack(none, "doc", "body", BYTES).count() == 0
+    assert window_packing.pack_windows(none, "doc", "body", BYTES, 1).count() == 0
     assert token_files.read_tokens(token_files.write_tokens(none, "doc", "body", WORDS, 2, str(tmp_path))).count() == 0
     assert token_counts.count_tokens(none, "doc", "body", PIECES).count() == 0
