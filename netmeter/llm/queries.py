@@ -7,12 +7,16 @@ Tokenizer files are read from the folder in the environment variable ``TOKENIZER
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netmeter.llm import decontaminate, embeddings, language, line_templates, packing, secret_scan, simhash, token_counts, token_files, url_filter
+from netmeter.llm import decontaminate, embeddings, language, line_templates, packing, secret_scan, simhash, source_divergence, token_counts, token_files, url_filter, vector_codes, window_packing
+from netmeter.llm.common import kept
+from netmeter.operators.enrich import sized_for_broadcast
 from netmeter.session import scratch_folder
 from netmeter.sources.tables import read_table
 
@@ -111,3 +115,34 @@ def documents_without_recurring_lines(spark: SparkSession, sf_dir: str) -> DataF
     """The documents without the lines that recur across them."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(documents, "text")
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the terms that set each apart."""
+    return source_divergence.compare_sources(read_table(spark, sf_dir, "documents"), "text", "lang", "source")
+
+
+def compressed_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's code and error, with the error of all vectors of its label and a digest of the codebooks."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    codes, books = vector_codes.compress(embeddings, "vec_id", "embedding")
+    return describe_codes(codes, books, embeddings.select("vec_id", "label"))
+
+
+def describe_codes(codes: DataFrame, books: np.ndarray | None, labels: DataFrame) -> DataFrame:
+    """Codes in hexadecimal digits, with errors summed by label; ``labels`` has ``vec_id`` and ``label``."""
+    digits = F.array_join(F.transform("entries", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    rows = kept(codes.select(F.col("id").alias("vec_id"), digits.alias("code"), "error").join(labels, "vec_id"))
+    sums = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = "" if books is None else hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    joined = rows.join(sized_for_broadcast(sums), F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def packed_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training window of at most 2048 tokens."""
+    documents = read_table(spark, sf_dir, "documents")
+    packed = window_packing.pack_windows(documents, "doc_id", "text", tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    return packed.select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
