@@ -28,16 +28,40 @@ DECODED = "event"
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX",
 }
+#: A time in quotes that the parser does not read as it stands.
+UNUSUAL_TIME = r'"timestamp"\s*:\s*"(?!\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)")'
+TIME = r'"timestamp"\s*:\s*"'
+#: Other forms of ISO-8601, and what the parser reads in their place.
+TIME_FORMS = [
+    (rf"({TIME}\d{{4}})-?(\d\d)-?(\d\d)[Tt]", "$1-$2-$3T"),
+    (rf"({TIME}[\d-]+T\d\d)(\d\d)", "$1:$2"),
+    (rf"({TIME}[\d-]+T\d\d:\d\d)(\d\d)", "$1:$2"),
+    (rf"({TIME}[\d-]+T\d\d)([Zz+-])", "$1:00$2"),
+    (rf"({TIME}[\d-]+T[\d:]+),(\d)", "$1.$2"),
+    (rf'({TIME}[\d-]+T[\d:.]+[+-]\d\d)(\d\d)"', '$1:$2"'),
+    (rf'({TIME}[\d-]+T[\d:.]+[+-]\d\d)"', '$1:00"'),
+]
+
+
+def with_plain_time(payload: Column) -> Column:
+    """The payload with its time in the form that the parser reads, whichever form of ISO-8601 it has."""
+    plain = payload
+    for form, replacement in TIME_FORMS:
+        plain = F.regexp_replace(plain, form, replacement)
+    return F.when(payload.rlike(UNUSUAL_TIME), plain).otherwise(payload)
 
 
 def decode_payload(value: Column | str) -> Column:
     """Struct of the five event fields decoded from a binary or string payload."""
     col = F.col(value) if isinstance(value, str) else value
     text = col.cast("string")
-    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}")
-    return F.when(alone, F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS))
+    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
+    # A payload whose first closing brace ends it holds one object; only the others are counted, which takes a second parse.
+    counted = trimmed.endswith("}") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    one = F.when(F.instr(text, "}") == F.length(trimmed), True).otherwise(counted)
+    return F.when(one, F.from_json(with_plain_time(text), EVENT_SCHEMA, JSON_OPTIONS))
 
 
 def decoded_columns(value: Column | str) -> Column:

@@ -21,6 +21,16 @@ WITHOUT_TIME = (None, *WHOLE[1:])
         (EVENT, WHOLE),
         (f"  {EVENT} \n", WHOLE),
         (EVENT.replace(TIME, "2026-09-15T12:00:00.000000+02:00"), WHOLE),
+        (EVENT.replace(TIME, "2026-09-15T10:00Z"), WHOLE),
+        (EVENT.replace(TIME, "2026-09-15T10:00:00.000000789Z"), WHOLE),
+        (EVENT.replace(TIME, "2026-09-15T12:00:00+0200"), WHOLE),
+        (EVENT.replace(TIME, "2026-09-15T12:00:00+02"), WHOLE),
+        (EVENT.replace(TIME, "2026-09-15T15:30+05:30"), WHOLE),
+        (EVENT.replace(TIME, "20260915T100000Z"), WHOLE),
+        (EVENT.replace(TIME, "2026-09-15T05:00:00,000-05"), WHOLE),
+        (EVENT.replace(TIME, "2026-09-15T25:00:00+02"), WITHOUT_TIME),
+        (EVENT.replace(TIME, "2026-09-15T10:00"), WITHOUT_TIME),
+        (EVENT.replace("}", ',"diag":{"a":[{}]}}'), WHOLE),
         (EVENT.replace(TIME, "2026"), WITHOUT_TIME),
         (EVENT.replace(TIME, "12:30"), WITHOUT_TIME),
         (EVENT.replace(TIME, "2026-09-15T10:00:00"), WITHOUT_TIME),
