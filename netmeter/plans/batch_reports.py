@@ -226,6 +226,11 @@ def next_hour_quota_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.next_hour_quota_forecast(enriched_lake(spark, folder), tables.read_users(spark, folder))
 
 
+def quota_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hour of the lake, the warnings the forecast would have given and how many came true."""
+    return forecast.forecast_backtest(enriched_lake(spark, folder))
+
+
 # --- sessions and past quotas -------------------------------------------------
 
 
