@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 3
-#: Unrelated texts do not reach this alignment score by chance.
+#: Unrelated texts do not reach this alignment score by chance, however long the item.
 SURE_SCORE = 20
+#: A phrase that many texts have can reach a lower score than this, so shorter items have to match in full.
+PHRASE_SCORE = 8
 
 
 def lower(text: str) -> str:
@@ -85,8 +87,13 @@ class Items:
         self.keys = np.array(sorted(seeds), np.int64)
 
 
+def least_score(words: int, min_share: float) -> float:
+    """The alignment score from which on a passage counts as a copy of an item of so many words."""
+    return min(words, max(PHRASE_SCORE, min(min_share * words, SURE_SCORE)))
+
+
 def matches(items: Items, text: str, min_share: float) -> Iterator[tuple[int, float, int, int]]:
-    """The best alignment with each item that scores ``min_share`` of the item's words or ``SURE_SCORE``: item, score, first and last word."""
+    """The best alignment with each item that reaches its :func:`least_score`: item, score, first and last word."""
     words = items.numbered(text)
     windows = defaultdict(list)
     for place in items.found(words, items.keys):
@@ -99,7 +106,7 @@ def matches(items: Items, text: str, min_share: float) -> Iterator[tuple[int, fl
                 windows[item].append([low, high])
     for item, places in windows.items():
         own, best = items.words[item], (0.0, 0, 0)
-        least = min(min_share * len(own), SURE_SCORE)
+        least = least_score(len(own), min_share)
         for low, high in places:
             passage = words[low:high]
             if np.isin(own, passage).sum() < least:
@@ -128,7 +135,7 @@ def contaminated(
     Returns a row for each document and item that match: ``id``, ``item_id``,
     ``score`` (alignment score as a share of the item's words, 1 for a full
     copy) and ``start``, ``end`` (code points of the passage in the document).
-    Case, punctuation and white space do not matter.  Null and empty texts match
+    Case, punctuation and white space do not matter.  Items of up to ``PHRASE_SCORE`` words have to occur word for word.  Null and empty texts match
     nothing, nor do items of fewer than three words; items that repeat match under each of their ids.
 
     The items are the query set: they pass through in blocks of ``block_items``, each

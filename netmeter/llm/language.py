@@ -10,6 +10,7 @@ for each language is fitted in the space they span.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from netmeter.llm.common import kept
 
 UNDETERMINED = "und"
-#: Distinct characters that the n-grams tell apart: the first 16,384 code points and one for all others fit in 14 bits.
-CHARACTER_BITS = 14
+#: A code point fits in so many bits, and three of them in a number.
+CHARACTER_BITS = 21
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -32,15 +33,15 @@ def ngrams(text: str) -> np.ndarray:
     Digits and punctuation say little about a language and count as spaces; runs of spaces count once.
     """
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where(codes < len(_CLASSES), _CLASSES[np.minimum(codes, len(_CLASSES) - 1)], len(_CLASSES) - 1).astype(np.int64)
-    codes = np.concatenate(([32], codes, [32]))
+    codes = np.concatenate(([32], _CLASSES[codes], [32]))
     codes = codes[np.append(True, (codes[1:] != 32) | (codes[:-1] != 32))]
     two = codes[:-1] << CHARACTER_BITS | codes[1:]
     three = two[:-1] << CHARACTER_BITS | codes[2:]
     return np.unique(np.concatenate((codes, two, three)))
 
 
-_CLASSES = np.array([c if LETTER.match(chr(c)) else 32 for c in range(1 << CHARACTER_BITS)], np.uint32)
+#: Letters stand for themselves, everything else for a space.
+_CLASSES = np.array([code if chr(code).isalpha() else 32 for code in range(sys.maxunicode + 1)], np.int64)
 
 
 @dataclass(frozen=True)
