@@ -9,10 +9,12 @@ entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from netmeter.functions.time import FIVE_MINUTES, HOUR
-from netmeter.operators import consistency, dimension, feed, forecast, sessions, telemetry, usage_reports
+from netmeter.functions.time import FIVE_MINUTES, HOUR, partition_parts
+from netmeter.operators import consistency, dimension, feed, forecast, network_planning, sessions, telemetry, usage_reports
 from netmeter.operators import user_history as history
 from netmeter.operators.enrich import enrich, unknown_user_rows
 from netmeter.operators.metrics import (
@@ -26,6 +28,8 @@ from netmeter.operators.metrics import (
     windowed_bytes,
 )
 from netmeter.operators import metrics
+from netmeter.session import scratch_folder
+from netmeter.sinks.parquet import write_partitioned
 from netmeter.sources import tables
 
 
@@ -231,6 +235,35 @@ def quota_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_backtest(enriched_lake(spark, folder))
 
 
+# --- network planning ---------------------------------------------------------
+
+OUTAGE_PERIOD = (datetime(2026, 9, 1, tzinfo=timezone.utc), datetime(2026, 9, 15, tzinfo=timezone.utc))
+
+
+def antenna_p95_load(spark: SparkSession, folder: str) -> DataFrame:
+    return network_planning.antenna_p95_load(enriched_lake(spark, folder, ()))
+
+
+def antenna_peak_users(spark: SparkSession, folder: str) -> DataFrame:
+    return network_planning.antenna_peak_users(tables.read_lake(spark, folder), tables.read_users(spark, folder))
+
+
+def antenna_outages(spark: SparkSession, folder: str, period: tuple[datetime, datetime] = OUTAGE_PERIOD) -> DataFrame:
+    return network_planning.antenna_outages(tables.read_lake(spark, folder), *period)
+
+
+def antenna_handovers(spark: SparkSession, folder: str) -> DataFrame:
+    return network_planning.antenna_handovers(tables.read_lake(spark, folder))
+
+
+def distinct_users_by_period(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """Summarise every hour of the lake to ``summaries``, replacing those hours there, and answer all periods from that table."""
+    summaries = summaries or scratch_folder(spark, "user-sketches")
+    sketches = network_planning.user_sketches(enriched_lake(spark, folder, ()))
+    write_partitioned(sketches.select("*", *partition_parts("timestamp")), summaries)
+    return network_planning.distinct_users_by_period(spark.read.schema(sketches.schema).parquet(summaries))
+
+
 # --- sessions and past quotas -------------------------------------------------
 
 

@@ -18,15 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netmeter.functions.time import HOUR, hour_start
-from netmeter.operators.enrich import enrich
+from netmeter.operators.enrich import enrich, sized_for_broadcast, user_side
+from netmeter.operators.feed import decode_messages
 from netmeter.operators.metrics import ANTENNA, APP, FIVE_MINUTE_METRICS, USER, Metric, combined_bytes
-from netmeter.schemas import METRIC_COLUMNS, METRIC_SCHEMA, QUOTA_REPORT_COLUMNS, QUOTA_REPORT_SCHEMA
+from netmeter.schemas import EVENT_COLUMNS, METRIC_COLUMNS, METRIC_SCHEMA, QUOTA_REPORT_COLUMNS, QUOTA_REPORT_SCHEMA
 from netmeter.session import scratch_folder
 from netmeter.sources import feed, tables
 from netmeter.streaming import replay
 from netmeter.streaming.lake_ingest import start_lake_ingest
 from netmeter.streaming.queries import AVAILABLE_NOW, run_to_end
-from netmeter.streaming.speed_layer import quota_alerts, start_table_writer, windowed_totals
+from netmeter.streaming.speed_layer import first_copies, quota_alerts, start_table_writer, windowed_totals
 
 FIVE_MINUTE_RULE = replay.StreamRule()
 HOURLY_RULE = replay.StreamRule(window=HOUR)
@@ -89,6 +90,22 @@ def speed_layer_job(spark: SparkSession, folder: str, root: str | None = None) -
     return metrics
 
 
+def speed_layer_deduplicated(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream the feed into a table of five-minute totals that count each redelivered message once; return the table."""
+    root = root or scratch_folder(spark, "deduplicated")
+    messages, users = _inputs(spark, folder)
+    marks = replay.batch_watermarks(replay.joined_feed(messages, users, (), FIVE_MINUTE_RULE), FIVE_MINUTE_RULE)
+    known = sized_for_broadcast(user_side(users, ()).distinct())
+    arriving = decode_messages(feed.message_files(spark, folder), keep=("key", "value", "timestamp")).join(known, "id", "left_semi")
+    arriving = arriving.withColumn("batch", F.window("msg_timestamp", FIVE_MINUTE_RULE.batch).start)
+    punctual = replay.with_lateness(arriving, marks, FIVE_MINUTE_RULE).where(~F.col("late"))
+    # Users are joined after the repeats are gone: several rows of a user multiply a message's bytes.
+    once = enrich(first_copies(punctual.select("key", "value", *EVENT_COLUMNS)).drop("key", "value"), users, ())
+    totals = windowed_totals(once, FIVE_MINUTE_METRICS, delay=None).select(*METRIC_COLUMNS)
+    run_to_end(start_table_writer(totals, f"{root}/bytes", f"{root}/checkpoint", AVAILABLE_NOW))
+    return spark.read.schema(METRIC_SCHEMA).parquet(f"{root}/bytes")
+
+
 def watermark_delay_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Joined events and bytes the speed layer would drop under delays of 1 to 30 minutes."""
     return replay.delay_backtest(*_inputs(spark, folder))

@@ -63,18 +63,34 @@ def enriched_stream(
     return enrich(decoded.drop("broker_time"), users, attributes, hot_ids=hot_ids)
 
 
+def first_copies(events: DataFrame, length: str = FIVE_MINUTES, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Events with the message's ``key`` and ``value``, each redelivered message once.
+
+    Messages equal in key and value, to the byte, are one.  A message is remembered, by its digest, until the
+    watermark closes the window of its event time.  A copy that arrives after that is late and counts nowhere, so
+    the memory stays bounded and repeats still change nothing.  The event time is returned as its ``window``.
+    """
+    timed = events.withWatermark("timestamp", delay).withColumn("window", F.window("timestamp", length)).drop("timestamp")
+    return timed.withColumn("digest", F.sha2("value", 256)).dropDuplicates(["key", "digest", "window"]).drop("digest")
+
+
 def windowed_totals(
     enriched: DataFrame,
     metrics: Sequence[Metric] = FIVE_MINUTE_METRICS,
     length: str = FIVE_MINUTES,
-    delay: str = WATERMARK_DELAY,
+    delay: str | None = WATERMARK_DELAY,
 ) -> DataFrame:
-    """Watermarked window sums of several metrics in one stateful aggregation."""
+    """Watermarked window sums of several metrics in one stateful aggregation.
+
+    Without a ``delay``, ``enriched`` has a ``window`` with a watermark in place of the event time.
+    """
     variants = [
         F.struct(F.lit(m.label).alias("type"), F.col(m.id_column).cast("string").alias("key")) for m in metrics
     ]
-    fanned = enriched.withWatermark("timestamp", delay).select(
-        F.window("timestamp", length).alias("window"), "bytes", F.explode(F.array(*variants)).alias("m")
+    marked = enriched.withWatermark("timestamp", delay) if delay else enriched
+    window = F.window("timestamp", length).alias("window") if delay else F.col("window")
+    fanned = marked.select(
+        window, "bytes", F.explode(F.array(*variants)).alias("m")
     )
     summed = fanned.groupBy("window", F.col("m.type").alias("type"), F.col("m.key").alias("key")).agg(
         F.sum("bytes").alias("value")
