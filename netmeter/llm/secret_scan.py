@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
@@ -30,20 +31,11 @@ ESCAPE = re.compile(r"\\[uUx]([0-9A-Fa-f]+)")
 #: Fewer characters hold no secret of any kind.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++(?=[=\"'),;]*+[ \t\r]*+(?:\n|\Z)))*+={0,2}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
-#: Bytes without such a run hold neither a secret nor a further layer.
+#: Bytes without such a run, or the same in UTF-16, hold neither a secret nor a further layer.
 LEGIBLE = re.compile(rb"[!-~]{6}")
-#: First bytes of compressed data, and how to unpack it.
-COMPRESSED: list[tuple[bytes, Callable[[bytes], bytes]]] = [
-    (b"\x1f\x8b", lambda data: zlib.decompress(data, 31)),
-    (b"\x78\x01", zlib.decompress),
-    (b"\x78\x5e", zlib.decompress),
-    (b"\x78\x9c", zlib.decompress),
-    (b"\x78\xda", zlib.decompress),
-    (b"BZh", bz2.decompress),
-    (b"\xfd7zXZ\x00", lzma.decompress),
-    (b"\x28\xb5\x2f\xfd", lambda data: zstandard.ZstdDecompressor().decompressobj().decompress(data)),
-]
-MAGIC = re.compile(b"|".join(re.escape(magic) for magic, _ in COMPRESSED))
+WIDE = re.compile(rb"(?:[ -~]\0){6}|(?:\0[ -~]){6}")
+#: Compressed data is unpacked and scanned in pieces of this size, each with the end of the one before.
+PIECE, OVERLAP = 1 << 20, 1 << 16
 
 
 def secrets(text: str) -> Iterator[tuple[int, str, int]]:
@@ -66,18 +58,98 @@ class Layer:
     starts: np.ndarray
     ends: np.ndarray
 
+    def key(self) -> tuple[bytes, int, int]:
+        """Tells layers of other texts or other places apart, without keeping the text."""
+        return hashlib.blake2b(self.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), int(self.starts[0]), int(self.ends[-1])
 
-def unpacked(data: bytes) -> bytes:
-    """Bytes unpacked as often as they are compressed."""
-    seen: set[bytes] = set()
-    while data not in seen:
-        seen.add(data)
-        for magic, unpack in COMPRESSED:
-            if data.startswith(magic):
-                with suppress(ValueError, EOFError, OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-                    data = unpack(data)
-                    break
-    return data
+
+def _deflated(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    unpack = zlib.decompressobj(47)  # gzip or zlib, by the header
+    for piece in pieces:
+        while piece or unpack.unconsumed_tail:
+            yield unpack.decompress(piece, PIECE)
+            piece = unpack.unconsumed_tail
+            if unpack.eof:
+                piece, unpack = unpack.unused_data, zlib.decompressobj(47)
+
+
+def _blocks(make: Callable) -> Callable[[Iterable[bytes]], Iterator[bytes]]:
+    """Unpack with a decompressor that keeps its input until it is asked for more output."""
+
+    def unpacked(pieces: Iterable[bytes]) -> Iterator[bytes]:
+        unpack = make()
+        for piece in pieces:
+            yield unpack.decompress(piece, PIECE)
+            while not unpack.needs_input and not unpack.eof:
+                yield unpack.decompress(b"", PIECE)
+            if unpack.eof:
+                return
+
+    return unpacked
+
+
+class _Source:
+    """Pieces of data as a file to read from."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self.pieces, self.rest = iter(pieces), b""
+
+    def read(self, size: int) -> bytes:
+        if not self.rest:
+            self.rest = next((piece for piece in self.pieces if piece), b"")
+        out, self.rest = self.rest[:size], self.rest[size:]
+        return out
+
+
+def _zstandard(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    reader = zstandard.ZstdDecompressor().stream_reader(_Source(pieces), read_across_frames=True)
+    while piece := reader.read(PIECE):
+        yield piece
+
+
+#: First bytes of compressed data, and how to unpack it piece by piece.
+COMPRESSED: dict[bytes, Callable[[Iterable[bytes]], Iterator[bytes]]] = {
+    b"\x1f\x8b": _deflated,
+    b"\x78\x01": _deflated,
+    b"\x78\x5e": _deflated,
+    b"\x78\x9c": _deflated,
+    b"\x78\xda": _deflated,
+    b"BZh": _blocks(bz2.BZ2Decompressor),
+    b"\xfd7zXZ\x00": _blocks(lzma.LZMADecompressor),
+    b"\x28\xb5\x2f\xfd": _zstandard,
+}
+MAGIC = re.compile(b"|".join(re.escape(magic) for magic in COMPRESSED))
+
+
+def unpacked(data: bytes) -> Iterator[bytes]:
+    """The content of compressed data, in overlapping pieces.
+
+    Data that is compressed several times is unpacked down to its content, and data that unpacks to itself is
+    left alone.  Nothing is held but one piece, so each further level is unpacked from the start.  Of damaged or cut-off data, the sound part counts.
+    """
+    def stream() -> Iterator[bytes]:
+        pieces = iter([data])
+        for unpack in levels:
+            pieces = unpack(pieces)
+        with suppress(ValueError, EOFError, OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            yield from pieces
+
+    levels: list[Callable[[Iterable[bytes]], Iterator[bytes]]] = []
+    seen, head = {hashlib.blake2b(data).digest()}, data[:8]
+    while magic := MAGIC.match(head):
+        levels.append(COMPRESSED[magic[0]])
+        head = next((piece for piece in stream() if piece), b"")[:8]
+        if MAGIC.match(head):
+            digest = hashlib.blake2b()
+            for piece in stream():
+                digest.update(piece)
+            if digest.digest() in seen:
+                return
+            seen.add(digest.digest())
+    before = b""
+    for piece in stream():
+        yield before + piece
+        before = (before + piece)[-OVERLAP:]
 
 
 def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], tuple[str, list[int]] | None]) -> Layer | None:
@@ -147,10 +219,11 @@ def _payloads(layer: Layer) -> Iterator[Layer]:
             part = coded[skip:]
             part = part[:-1] if len(part) % 4 == 1 else part
             data = base64.b64decode(part + "=" * (-len(part) % 4))
-            if LEGIBLE.search(data):
-                edge = np.arange(len(data) + 1)
-                first, last = places[skip + edge[:-1] * 4 // 3], places[skip + (edge[1:] * 4 + 2) // 3 - 1]
-                yield Layer(data.decode("latin-1"), layer.starts[first], layer.ends[last])
+            if (wide := WIDE.search(data)) or LEGIBLE.search(data):
+                # ASCII text in UTF-16 is the same text with a zero byte beside each character.
+                byte = np.flatnonzero(np.frombuffer(data, np.uint8)) if wide else np.arange(len(data))
+                first, last = places[skip + byte * 4 // 3], places[skip + ((byte + 1) * 4 + 2) // 3 - 1]
+                yield Layer((data.replace(b"\0", b"") if wide else data).decode("latin-1"), layer.starts[first], layer.ends[last])
             for magic in MAGIC.finditer(data):
                 if magic.start() % 3 == 0:
                     yield from _inside(layer, places[skip + magic.start() // 3 * 4], places[-1], data[magic.start() :])
@@ -166,10 +239,11 @@ def _stretches(places: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _inside(layer: Layer, first: int, last: int, data: bytes) -> Iterator[Layer]:
-    """The layer that compressed bytes hold, one character for each byte: secrets are ASCII, whatever the encoding around them."""
-    inner = unpacked(data)
-    if inner != data and LEGIBLE.search(inner):
-        yield Layer(inner.decode("latin-1"), np.full(len(inner), layer.starts[first]), np.full(len(inner), layer.ends[last]))
+    """The layers that compressed bytes hold, one character for each byte: secrets are ASCII, whatever the encoding around them."""
+    for piece in unpacked(data):
+        piece = piece.replace(b"\0", b"") if WIDE.search(piece) else piece
+        if LEGIBLE.search(piece):
+            yield Layer(piece.decode("latin-1"), np.broadcast_to(layer.starts[first], len(piece)), np.broadcast_to(layer.ends[last], len(piece)))
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
@@ -185,17 +259,19 @@ def hidden_secrets(text: str) -> set[tuple[int, str, int]]:
     """Secrets in the decoded layers of a text, with the code points of the document that they come from.
 
     Layers wait in a worklist until none brings a new one.  A text that was seen at the same place ends a cycle.
+    Each layer is made only when its turn comes, and is given up once those below it are done.
     """
     if "%" not in text and "\\" not in text and not BASE64.search(text):
         return set()
     place = np.arange(len(text))
-    waiting, found, seen = [Layer(text, place, place + 1)], set(), {(text, 0, len(text))}
+    whole = Layer(text, place, place + 1)
+    waiting, found, seen = [unwrapped(whole)], set(), {whole.key()}
     while waiting:
-        for layer in unwrapped(waiting.pop()):
-            if not layer.text or (key := (layer.text, int(layer.starts[0]), int(layer.ends[-1]))) in seen:
-                continue
+        if (layer := next(waiting[-1], None)) is None:
+            waiting.pop()
+        elif layer.text and (key := layer.key()) not in seen:
             seen.add(key)
-            waiting.append(layer)
+            waiting.append(unwrapped(layer))
             found.update((int(layer.starts[a]), kind, int(layer.ends[b - 1])) for a, kind, b in secrets(layer.text))
     return found
 
