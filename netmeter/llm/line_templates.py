@@ -65,10 +65,11 @@ def drop_recurring_lines(
     same_places: float = 0.7,
     long_words: int = 50,
     min_docs_long: int = 3,
+    count_col: str | None = "dropped_lines",
 ) -> DataFrame:
     """``docs`` without the lines of templates that recur in ``min_docs`` or more independent documents.
 
-    All columns stay as they are but the text.  ``dropped_lines`` counts what went.
+    All columns stay as they are but the text.  ``count_col``, if not None, is a further column that counts what went.
 
     A copied document repeats all its lines, and that alone makes none of them
     boilerplate.  So each group of near copies counts as one document.  Chance
@@ -120,4 +121,5 @@ def drop_recurring_lines(
     cleaned = keyed.join(drops, "text_key", "left").withColumn("left", F.when(F.col("drops").isNotNull(), left))
     cleaned = cleaned.withColumn("left", F.when(F.exists("left", lambda line: F.trim(line) != ""), F.col("left")))
     columns = [F.coalesce(F.array_join("left", "\n"), F.col("row")[c]).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
-    return cleaned.select(*columns, F.coalesce(F.size(whole) - F.size("left"), F.lit(0)).alias("dropped_lines"))
+    counted = [] if count_col is None else [F.coalesce(F.size(whole) - F.size("left"), F.lit(0)).alias(count_col)]
+    return cleaned.select(*columns, *counted)

@@ -24,6 +24,9 @@ from netmeter.llm.tokens import encoder
 #: sequences from ``sequence`` on, ``each`` of them side by side from ``offset`` on.
 PLAN = ["length", "rank", "sequences", "each", "sequence", "offset"]
 
+#: About so many shares of pieces are counted apart, so that their numbers fit into every task.
+SHARES = 100_000
+
 
 def plan(counts: dict[int, int], capacity: int) -> np.ndarray:
     """Best-fit decreasing over a histogram of lengths; rows of :data:`PLAN` ordered by length and rank.
@@ -99,7 +102,7 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id:
 
 
 def pack(
-    docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int = 0, capacity: int = 2048, share_pieces: int = 100_000
+    docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int = 0, capacity: int = 2048, share_pieces: int = 1000
 ) -> DataFrame:
     """Pack documents into sequences of at most ``capacity`` tokens, leaving little room unused.
 
@@ -107,11 +110,13 @@ def pack(
     are gapless.  Null and empty texts are an end token alone.  Documents that repeat are packed as often as they occur.
 
     Pieces of full length have a sequence of their own and are not ranked.  All others are ranked in shares of
-    about ``share_pieces`` pieces of one length, since one length may hold a large part of the table.
+    about ``share_pieces`` pieces of one length, since one length may hold a large part of the table.  In tables of
+    over :data:`SHARES` times as many pieces the shares are larger instead of more.
     """
     cut = kept(pieces(docs, id_col, text_col, tokenizer, end_id, capacity, compressed=True).withColumn("row", F.monotonically_increasing_id()))
     counts = {length: number for length, number in cut.groupBy("length").count().collect() if length < capacity}
     runs = plan(counts, capacity)
+    share_pieces = max(share_pieces, sum(counts.values()) // SHARES)
     shares = np.zeros(capacity + 1, np.int64)
     shares[list(counts)] = [-(-number // share_pieces) for number in counts.values()]
     # Only lengths with several shares are counted again.

@@ -241,7 +241,7 @@ def _stretches(places: np.ndarray) -> Iterator[tuple[int, int]]:
 def _inside(layer: Layer, first: int, last: int, data: bytes) -> Iterator[Layer]:
     """The layers that compressed bytes hold, one character for each byte: secrets are ASCII, whatever the encoding around them."""
     for piece in unpacked(data):
-        piece = piece.replace(b"\0", b"") if WIDE.search(piece) else piece
+        piece = piece.replace(b"\0", b"") if b"\0" in piece and WIDE.search(piece) else piece
         if LEGIBLE.search(piece):
             yield Layer(piece.decode("latin-1"), np.broadcast_to(layer.starts[first], len(piece)), np.broadcast_to(layer.ends[last], len(piece)))
 
