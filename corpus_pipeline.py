@@ -1,8 +1,9 @@
 """Turn a table of documents into packed training sequences, stage by stage.
 
 Each stage takes the session, the documents left by the stage before it and the
-folder of tables, and returns the documents it leaves with the same columns.
-The last one returns the packed pieces.
+folder of tables, and returns the documents it leaves with the same columns,
+further ones included.  The last one returns the packed pieces.  Documents without
+text or without a letter have no language and go in the first stage.  An empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -30,12 +31,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that recur across documents; every document stays."""
-    cleaned = line_templates.drop_recurring_lines(docs, "text").drop("dropped_lines")
+    cleaned = line_templates.drop_recurring_lines(docs, "text", count_col=None)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that share an id are one document: they stay or go together.
+    """
     groups = simhash.near_duplicates(docs, "doc_id", "text", shingle_words=4, max_bits=4)
     return without(docs, "doc_id", groups.where("id != component_id").select("id"))
 
