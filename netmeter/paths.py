@@ -23,6 +23,21 @@ def path_exists(path: str) -> bool:
     local = local_path(path)
     if local is not None:
         return os.path.exists(local)
+    system, target = _remote(path)
+    return system.exists(target)
+
+
+def is_file(path: str) -> bool:
+    """Whether a local or remote path is a single file."""
+    local = local_path(path)
+    if local is not None:
+        return os.path.isfile(local)
+    system, target = _remote(path)
+    return system.exists(target) and system.getFileStatus(target).isFile()
+
+
+def _remote(path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     spark = SparkSession.active()
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target

@@ -8,12 +8,11 @@ feed are replayed and how the jobs are exercised without a broker.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netmeter.paths import local_path, path_exists
+from netmeter.paths import is_file, path_exists
 from netmeter.schemas import MESSAGE_SCHEMA
 from netmeter.session import use_utc
 
@@ -56,8 +55,7 @@ def message_files(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     folder = folder.rstrip("/")
     single = f"{folder}/{name}.parquet"
-    local = local_path(single)
-    if local is not None and os.path.isfile(local):
+    if is_file(single):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     if path_exists(single):
         return reader.parquet(single)

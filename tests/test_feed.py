@@ -13,6 +13,7 @@ from netmeter.operators.metrics import ANTENNA, APP, USER
 from netmeter.sources import tables
 from netmeter.streaming import replay
 
+from netmeter.streaming import lake_ingest
 from .feed_model import decode, run_stream
 
 
@@ -94,3 +95,8 @@ def test_stream_replay_matches_minute_by_minute_model(spark, request, scale, met
     got = replay.stream_metrics(tables.read_messages(spark, folder), users, (metric,))
     rows = Counter((r[0], r[1], r[2]) for r in got.select(F.unix_micros("timestamp"), "id", "value").collect())
     assert rows == Counter(expected)
+
+
+def test_a_single_file_in_a_store_that_only_spark_reads(spark, odd):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./in", f"file://{odd}")
+    assert lake_ingest.lake_ingest(spark, "viewfs://store/in").count() == tables.read_messages(spark, odd).count()
