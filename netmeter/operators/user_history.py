@@ -34,6 +34,14 @@ def user_history(users: DataFrame, user_feed: DataFrame) -> DataFrame:
     return users.join(ends, "id", "left").select(*columns).unionByName(later.select(*columns))
 
 
+def usage_as_of(hourly: DataFrame, history: DataFrame) -> DataFrame:
+    """Hourly ``bytes`` per user id as ``usage`` per id, e-mail and quota, by the versions in force when the hour began."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("timestamp"))
+    open_ = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("timestamp"))
+    joined = hourly.join(history.drop("name"), "id").where(begun & open_)
+    return joined.groupBy("timestamp", "id", "email", "quota").agg(F.sum("bytes").alias("usage"))
+
+
 def quota_breaches_as_of(events: DataFrame, history: DataFrame) -> DataFrame:
     """Users over quota per hour, by the quotas in force when the hour began.
 
@@ -42,8 +50,4 @@ def quota_breaches_as_of(events: DataFrame, history: DataFrame) -> DataFrame:
     """
     known = events.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull())
     hourly = known.groupBy("id", hour_start("timestamp").alias("timestamp")).agg(F.sum("bytes").alias("bytes"))
-    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("timestamp"))
-    open_ = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("timestamp"))
-    joined = hourly.join(history.drop("name"), "id").where(begun & open_)
-    usage = joined.groupBy("timestamp", "id", "email", "quota").agg(F.sum("bytes").alias("usage"))
-    return usage.where(F.col("usage") > F.col("quota")).select("email", "usage", "quota", "timestamp")
+    return usage_as_of(hourly, history).where(F.col("usage") > F.col("quota")).select("email", "usage", "quota", "timestamp")

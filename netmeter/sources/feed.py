@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from netmeter.paths import is_file, path_exists
 from netmeter.schemas import MESSAGE_SCHEMA
@@ -43,14 +44,15 @@ def message_files(
     folder: str,
     name: str = "device_messages",
     max_files_per_trigger: int | None = None,
+    schema: StructType = MESSAGE_SCHEMA,
 ) -> DataFrame:
-    """Raw messages stored as Parquet files, read as a stream.
+    """Raw messages, or rows of another ``schema``, stored as Parquet files and read as a stream.
 
     ``folder/name.parquet`` may be a single file (it is then picked out of
     ``folder`` by name) or a folder of files that grows as dumps arrive.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     folder = folder.rstrip("/")
