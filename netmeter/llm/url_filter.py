@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netmeter.llm.common import kept
 
 WILDCARD = "*"
-#: Standard errors by which the blocked share of a branch has to differ from its parent's to stand alone.
+#: Standard errors by which the blocked shares of two branches, or of a branch and its host, have to differ for them to stay apart.
 SIGNIFICANT = 1.96
 
 
@@ -55,7 +55,7 @@ def judge(
 
     The tree has ``depth`` levels, the last of which holds the rest of the path.
     A segment with a digit, or with less than ``min_share`` of its parent's pages, is variable.
-    Branches whose labelled pages are blocked about as often as their parent's are merged and judged
+    Branches whose labelled pages are blocked about as often as their host's, or as each other's, are merged and judged
     together.  Shares are smoothed with ``prior_pages`` pages at the host's share, which is smoothed
     in the same way with that of all hosts.  Null URLs and URLs without a host count as one host without a path.
     """
@@ -88,9 +88,20 @@ def judge(
     hosts = tree.groupBy("host").agg(*sums)
     hosts = hosts.select("host", share(hosts, everywhere).alias("host_share"))
     branches = tree.groupBy("host", "template").agg(*sums).join(hosts, "host")
-    error = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) / F.greatest("labelled", F.lit(1)))
-    apart = (F.col("labelled") > 0) & (F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - F.col("host_share")) > error * SIGNIFICANT)
-    branches = kept(branches.withColumn("branch", F.when(apart, F.col("template")).otherwise(WILDCARD)))
+    labelled = F.greatest("labelled", F.lit(1))
+    own = F.col("blocked") / labelled
+    error = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) / labelled)
+    apart = (F.col("labelled") > 0) & (F.abs(own - F.col("host_share")) > error * SIGNIFICANT)
+    branches = branches.withColumn("side", F.when(apart, own > F.col("host_share"))).withColumn("own", own)
+
+    # In order of their shares, the branches on one side of the host's are cut wherever two neighbours differ.
+    by_share = Window.partitionBy("host", "side").orderBy("own", "template")
+    before = {name: F.lag(name).over(by_share) for name in ("own", "blocked", "labelled")}
+    pooled = (F.col("blocked") + before["blocked"]) / (labelled + before["labelled"])
+    error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / F.greatest(before["labelled"], F.lit(1))))
+    cut = F.coalesce(F.col("own") - before["own"] > error * SIGNIFICANT, F.lit(False)).cast("int")
+    group = F.concat_ws(" ", F.col("side").cast("string"), F.sum("cut").over(by_share).cast("string"))
+    branches = kept(branches.withColumn("cut", cut).withColumn("branch", F.when(F.col("side").isNull(), WILDCARD).otherwise(group)))
     merged = branches.groupBy("host", "branch").agg(*sums, F.first("host_share").alias("host_share"))
     merged = merged.select("host", "branch", share(merged, F.col("host_share")).alias("blocked_share"))
     templates = branches.join(merged, ["host", "branch"]).select("host", "template", "blocked_share")
