@@ -24,6 +24,13 @@ def test_distinct_user_estimate_within_bounds(spark, request, scale):
     assert (err <= 0.25).all() and (err <= 0.10).mean() >= 0.99 and (rows.users_estimate >= 1).all()
 
 
+def test_sketches_are_built_where_all_events_of_an_antenna_hour_are(spark, medium):
+    """Sketches built before the events are brought together would fill each task with one for nearly every antenna-hour."""
+    plan = batch_reports.approx_distinct_users_per_antenna(spark, medium)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("approx_count_distinct") < plan.index("REPARTITION_BY_NUM") and "approx_count_distinct" not in plan[plan.index("REPARTITION_BY_NUM") :]
+    assert "ENSURE_REQUIREMENTS" not in plan[: plan.index("REPARTITION_BY_NUM")]
+
+
 def _rank_ok(values, q, target_rank, tol):
     s = sorted(values)
     n = len(s)
