@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netmeter.functions.time import FIVE_MINUTES, utc_day, window_start
-from netmeter.operators.enrich import sized_for_broadcast
+from netmeter.operators.enrich import enrich, task_count
+from netmeter.session import stored
 
 DAY_WINDOWS = 288
 HOUR_MICROS = 3_600_000_000
@@ -67,15 +68,16 @@ def antenna_peak_users(lake: DataFrame, users: DataFrame, idle: timedelta = time
     A known user stays on an antenna until a pause of more than ``idle``.  The arrivals and departures of an antenna are added up
     within each hour, beginning with the number of users carried over from the hours before, so a busy antenna is spread over many tasks.
     """
-    known = sized_for_broadcast(users.select("id").where("id IS NOT NULL").distinct())
-    stays = _stays(lake.where("timestamp IS NOT NULL AND antenna_id IS NOT NULL").join(known, "id", "left_semi"), idle)
+    seen = lake.where("timestamp IS NOT NULL AND antenna_id IS NOT NULL").select("timestamp", "id", "antenna_id")
+    known = enrich(seen, users.select("id").distinct(), ())
+    stays = _stays(known.repartition(task_count(lake.sparkSession, lake.count()), "id", "antenna_id"), idle)
     midnight = F.floor(F.col("first") / DAY_MICROS) * DAY_MICROS
     # Users who stay over midnight are present at the first instant of the next day.
     nights = F.when(F.col("last") >= midnight + DAY_MICROS, F.sequence(midnight + DAY_MICROS, F.col("last"), F.lit(DAY_MICROS)))
     nights = F.transform(F.coalesce(nights, F.array().cast("array<bigint>")), lambda at: F.struct(at.alias("at"), F.lit(0).alias("change")))
     ends = F.array(F.struct(F.col("first").alias("at"), F.lit(1).alias("change")), F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("change")))
     steps = stays.select("antenna_id", F.explode(F.concat(ends, nights)).alias("step")).groupBy("antenna_id", "step.at").agg(F.sum("step.change").alias("change"))
-    steps = steps.withColumn("hour", F.floor(F.col("at") / HOUR_MICROS))
+    steps = stored(steps.withColumn("hour", F.floor(F.col("at") / HOUR_MICROS)), "antenna-steps")
 
     earlier = Window.partitionBy("antenna_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = steps.groupBy("antenna_id", "hour").agg(F.sum("change").alias("change"))

@@ -56,3 +56,10 @@ def test_users_who_stay_over_midnight_are_counted_on_both_days(spark):
     users = lake.select("id")
     found = network_planning.antenna_peak_users(lake, users).orderBy("day").collect()
     assert [(r["day"].day, r["peak_users"], r["peak_at"].hour, r["peak_at"].minute) for r in found] == [(1, 2, 23, 40), (2, 2, 0, 0)]
+
+
+def test_stays_are_worked_out_once(spark):
+    """Both passes over the arrivals and departures read them from storage, not from the events again."""
+    lake = spark.createDataFrame([(datetime(2026, 9, 1, 10, tzinfo=timezone.utc), "a", "cell-1")], "timestamp timestamp, id string, antenna_id string")
+    found = network_planning.antenna_peak_users(lake, lake.select("id"))
+    assert "ExistingRDD" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == 1
