@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from netmeter.functions.time import LakeHour
 from netmeter.operators.enrich import sized_for_broadcast
-from netmeter.session import checkpoint_root
+from netmeter.session import checkpoint_root, stored
 
 HOUR_SECONDS = 3600
 #: A user over quota in the hour just before is this much likelier to be over in the next one.
@@ -123,7 +123,8 @@ def forecast_backtest(enriched: DataFrame, days: int = 14, min_chance: float = 0
         F.count(F.when(known, True)).over(by_hour.rangeBetween(-span, -1)).alias("before"),
         F.count(F.when(known, True)).over(by_hour.rangeBetween(1 - span, 0)).alias("after"),
         known.alias("known"),
-    ).checkpoint()
+    )
+    breaches = stored(breaches, "breaches")
     limits = sized_for_broadcast(hours.select("hour", "least", "least_ongoing"))
     warned = F.col("before") >= F.when(F.col("ongoing"), F.col("least_ongoing")).otherwise(F.col("least"))
     hits = breaches.join(limits, "hour").groupBy("hour").agg(F.count_if(warned).alias("hits"), F.count_if("ongoing").alias("repeat_hits"))
