@@ -7,11 +7,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from netmeter.functions.time import FIVE_MINUTES
 from netmeter.operators import usage_reports
 from netmeter.operators.enrich import enrich, spread_join
+from netmeter.operators.metrics import FIVE_MINUTE_METRICS, combined_bytes
 
 REPORTS = {
     "distinct_users_per_antenna": usage_reports.distinct_users_per_antenna,
+    "five_minute_backfill": lambda enriched: combined_bytes(enriched, FIVE_MINUTE_METRICS, FIVE_MINUTES),
 }
 
 
