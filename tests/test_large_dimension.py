@@ -15,6 +15,7 @@ from netmeter.operators.metrics import FIVE_MINUTE_METRICS, combined_bytes
 REPORTS = {
     "distinct_users_per_antenna": usage_reports.distinct_users_per_antenna,
     "five_minute_backfill": lambda enriched: combined_bytes(enriched, FIVE_MINUTE_METRICS, FIVE_MINUTES),
+    "app_share_by_antenna": usage_reports.app_share_by_antenna,
 }
 
 
