@@ -16,6 +16,7 @@ REPORTS = {
     "distinct_users_per_antenna": usage_reports.distinct_users_per_antenna,
     "five_minute_backfill": lambda enriched: combined_bytes(enriched, FIVE_MINUTE_METRICS, FIVE_MINUTES),
     "app_share_by_antenna": usage_reports.app_share_by_antenna,
+    "top_apps_per_antenna": usage_reports.top_apps_per_antenna,
 }
 
 
