@@ -41,6 +41,15 @@ def test_events_of_one_id_are_spread_over_tasks(spark):
     assert sum(sizes) == events.join(users, "id").count() and max(sizes) < 3000
 
 
+@pytest.mark.parametrize("gateway", [True, False])
+def test_a_join_deals_its_rows_once(spark, gateway):
+    events, users = _tables(spark)
+    events = events.where(F.lit(gateway) | (F.col("id") != "gateway"))
+    joined = spread_join(events, users.where("id is not null"), rows_per_task=100)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in plan
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_are_the_same_when_users_are_not_broadcast(spark, monkeypatch, name):
     monkeypatch.setattr(spread_join, "__defaults__", (1000,))
