@@ -20,13 +20,23 @@ FIELD = "*"
 SAMPLED_PAIRS = 64
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.trim(F.translate(line, "\t\r", "  ")), " ")
+def _spaced(text: Column, others: str) -> Column:
+    """``text`` with a space for each of the characters ``others``."""
+    for other in others:
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return text
 
 
-def _leaf(words: Column, depth: int) -> Column:
-    leading = F.concat_ws(" ", F.slice(words, 1, depth))
-    return F.xxhash64(F.size(words), F.regexp_replace(leading, r"\S*[0-9]\S*", FIELD))
+def _size(line: Column) -> Column:
+    """Number of words of a trimmed line, without splitting it."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def _leaf(line: Column, depth: int) -> Column:
+    leading = F.substring_index(line, " ", depth)
+    # Most lines begin without a number, and to look for a digit is far cheaper than to look for words with one.
+    fields = F.when(leading.rlike("[0-9]"), F.regexp_replace(leading, r"\S*[0-9]\S*", FIELD)).otherwise(leading)
+    return F.xxhash64(_size(line), fields)
 
 
 def copy_groups(docs: DataFrame, text_col: str, bands: int = 10, rows: int = 4, alike: float = 0.65) -> DataFrame:
@@ -37,7 +47,7 @@ def copy_groups(docs: DataFrame, text_col: str, bands: int = 10, rows: int = 4,
     share pairs.  Texts that agree in a whole band of hashes meet the
     first text of their bucket, and are linked if enough of all hashes agree.
     """
-    words = F.split(F.translate(F.col(text_col), "\t\r\n", "   "), " ")
+    words = F.split(_spaced(F.col(text_col), "\t\r\n"), " ")
     texts = docs.where(F.col(text_col) != "").select(F.xxhash64(text_col).alias("text_key"), words.alias("words"))
     pairs = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
     texts = texts.select("text_key", pairs.alias("pairs"), (SAMPLED_PAIRS * 2.0**64 / F.size("words") - 2.0**63).alias("below"))
@@ -80,12 +90,12 @@ def drop_recurring_lines(
     to keep such a document is for a search for duplicates to decide.  Null and empty texts stay as they are.
     """
     text = F.col(text_col)
-    lines = docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.split(text, "\n")).alias("line"))
-    lines = lines.select("text_key", "line", _words(F.col("line")).alias("words"))
-    lines = lines.where(F.size("words") >= min_words).select("text_key", "line", "words", _leaf(F.col("words"), depth).alias("leaf"))
+    lines = docs.select(F.xxhash64(text).alias("text_key"), F.split(text, "\n").alias("lines")).select("text_key", F.explode("lines").alias("line"))
+    trimmed = F.trim(_spaced(F.col("line"), "\t\r"))
+    lines = lines.where(_size(trimmed) >= min_words).select("text_key", "line", _size(trimmed).alias("size"), _leaf(trimmed, depth).alias("leaf"))
 
     needed = F.when(F.col("size") > long_words, min_docs_long).otherwise(min_docs)
-    leaves = kept(lines.groupBy("text_key", "leaf").agg(F.first(F.size("words")).alias("size")))
+    leaves = kept(lines.groupBy("text_key", "leaf").agg(F.first("size").alias("size")))
     shared = leaves.groupBy("leaf").agg(F.count("*").alias("docs"), F.first("size").alias("size")).where(F.col("docs") >= needed)
     copies = sized_for_broadcast(kept(copy_groups(docs, text_col)))
     source = F.coalesce("copies_of", "text_key").alias("source")
@@ -93,7 +103,8 @@ def drop_recurring_lines(
     frequent = sources.groupBy("leaf").agg(F.count("*").alias("docs"), F.first("size").alias("size")).where(F.col("docs") >= needed)
 
     frequent = sized_for_broadcast(kept(frequent.select("leaf", needed.alias("needed"))))
-    candidates = lines.join(frequent, "leaf").select("text_key", "leaf", F.xxhash64("line").alias("line_key"), "words", "needed").distinct()
+    words = F.split(trimmed, " ").alias("words")
+    candidates = lines.join(frequent, "leaf").select("text_key", "leaf", F.xxhash64("line").alias("line_key"), words, "needed").distinct()
     candidates = kept(candidates.join(copies, "text_key", "left").select("text_key", "leaf", "line_key", "words", "needed", source))
     by_source = candidates.groupBy("leaf", "line_key", "source").agg(F.first("words").alias("words"), F.first("needed").alias("needed"))
     by_source = kept(by_source)
