@@ -27,6 +27,12 @@ PLAN = ["length", "rank", "sequences", "each", "sequence", "offset"]
 #: About so many shares of pieces are counted apart, so that their numbers fit into every task.
 SHARES = 100_000
 
+#: So many pieces at most leave a task in one frame; a whole batch with its tokens takes tens of megabytes several times over.
+FRAME_PIECES = 500
+
+#: So many pieces of text are remembered with their tokens.  Each process keeps them also while it works on other steps.
+REMEMBERED = 400_000
+
 
 def plan(counts: dict[int, int], capacity: int) -> np.ndarray:
     """Best-fit decreasing over a histogram of lengths; rows of :data:`PLAN` ordered by length and rank.
@@ -87,7 +93,7 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id:
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer, REMEMBERED).encode, np.array([end_id], "<u4").tobytes()
         stored = zstandard.ZstdCompressor(level=1).compress if compressed else bytes
         for batch in batches:
             out = []
@@ -96,6 +102,9 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id:
                 total = len(tokens) // 4
                 cuts = [0, *range(total % capacity or min(total, capacity), total + 1, capacity)]
                 out += [(doc, k, a, b - a, stored(tokens[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+                if len(out) >= FRAME_PIECES:
+                    yield pd.DataFrame(out, columns=["id", "piece", "start", "length", "tokens"])
+                    out = []
             yield pd.DataFrame(out, columns=["id", "piece", "start", "length", "tokens"])
 
     return rows.mapInPandas(cut, "id long, piece int, start long, length long, tokens binary")
@@ -138,7 +147,7 @@ def pack(
     def place(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs, first, before = shared.value
         unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
+        for batch in (whole.iloc[at : at + FRAME_PIECES] for whole in batches for at in range(0, len(whole), FRAME_PIECES)):
             length, full = batch["length"].to_numpy(), batch["rank"].to_numpy() == 0
             sequence, offset = used + batch["row"].to_numpy(), np.zeros(len(batch), np.int64)
             rank = before[first[length] + batch["share"].to_numpy()] + batch["rank"].to_numpy() - 1

@@ -104,7 +104,7 @@ def _unknown(pieces: list[str], ids: list[bytes | None]) -> Iterator[str]:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, most: int = 800_000) -> TextEncoder:
     """The encoder of this process, kept from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(path)
+    return TextEncoder(path, most)

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -95,6 +96,15 @@ def test_windows_hold_every_token_once_with_little_padding(spark, docs, capacity
     assert all(capacity - n <= capacity // 128 or n & (n - 1) == 0 for n in filled.sum())
 
 
+def test_pieces_leave_a_task_in_small_frames(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(type(spark.range(1)), "mapInPandas", lambda rows, task, schema: tasks.append(task))
+    packing.pieces(spark.createDataFrame([(1, "a")], "doc long, body string"), "doc", "body", BYTES, 0, 64)
+    frames = list(tasks[0]([pd.DataFrame({"id": range(3000), "text": "some words"})]))
+    assert max(map(len, frames)) <= packing.FRAME_PIECES
+    assert [doc for frame in frames for doc in frame["id"]] == list(range(3000))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_each_part_goes_to_the_tightest_open_window(seed):
     lengths = sorted(np.random.default_rng(seed).integers(1, 101, 300).tolist(), reverse=True)
