@@ -57,14 +57,17 @@ def _interval_micros(text: str) -> int:
     return int(number) * scale * 1_000_000
 
 
-def joined_feed(messages: DataFrame, users: DataFrame, attributes: Sequence[str] = (), rule: StreamRule = StreamRule()) -> DataFrame:
+def joined_feed(
+    messages: DataFrame, users: DataFrame, attributes: Sequence[str] = (), rule: StreamRule = StreamRule(), **spread: object
+) -> DataFrame:
     """Decoded messages joined to the dimension, with their micro-batch.
 
     ``batch`` is the start of the broker-time slice the message arrives in.
+    ``spread`` is handed to ``enrich``.
     """
     decoded = decode_messages(messages, keep=("timestamp",))
     decoded = decoded.withColumn("batch", F.window("msg_timestamp", rule.batch).start)
-    return enrich(decoded, users, attributes)
+    return enrich(decoded, users, attributes, **spread)
 
 
 def batch_watermarks(joined: DataFrame, rule: StreamRule = StreamRule()) -> DataFrame:

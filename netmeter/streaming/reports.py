@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netmeter.functions.time import HOUR, hour_start
-from netmeter.operators.enrich import enrich, sized_for_broadcast, user_side
+from netmeter.operators.enrich import enrich, stream_spread, user_side
 from netmeter.operators.feed import decode_messages
 from netmeter.operators.metrics import ANTENNA, APP, FIVE_MINUTE_METRICS, USER, Metric, combined_bytes
 from netmeter.schemas import EVENT_COLUMNS, METRIC_COLUMNS, METRIC_SCHEMA, QUOTA_REPORT_COLUMNS, QUOTA_REPORT_SCHEMA
@@ -41,7 +41,8 @@ def punctual_stream(spark: SparkSession, folder: str, attributes: Sequence[str],
     """The stored feed as a stream of joined events, without those whose window had closed when they arrived."""
     messages, users = _inputs(spark, folder)
     marks = replay.batch_watermarks(replay.joined_feed(messages, users, (), rule), rule)
-    arriving = replay.joined_feed(feed.message_files(spark, folder), users, attributes, rule)
+    spread = stream_spread(decode_messages(messages), users, attributes)
+    arriving = replay.joined_feed(feed.message_files(spark, folder), users, attributes, rule, **spread)
     return replay.with_lateness(arriving, marks, rule).where(~F.col("late")).drop("batch", "window_start", "late")
 
 
@@ -95,12 +96,13 @@ def speed_layer_deduplicated(spark: SparkSession, folder: str, root: str | None
     root = root or scratch_folder(spark, "deduplicated")
     messages, users = _inputs(spark, folder)
     marks = replay.batch_watermarks(replay.joined_feed(messages, users, (), FIVE_MINUTE_RULE), FIVE_MINUTE_RULE)
-    known = sized_for_broadcast(user_side(users, ()).distinct())
-    arriving = decode_messages(feed.message_files(spark, folder), keep=("key", "value", "timestamp")).join(known, "id", "left_semi")
+    spread = stream_spread(decode_messages(messages), users)
+    known = user_side(users, ()).distinct()
+    arriving = enrich(decode_messages(feed.message_files(spark, folder), keep=("key", "value", "timestamp")), known, (), **spread)
     arriving = arriving.withColumn("batch", F.window("msg_timestamp", FIVE_MINUTE_RULE.batch).start)
     punctual = replay.with_lateness(arriving, marks, FIVE_MINUTE_RULE).where(~F.col("late"))
     # Users are joined after the repeats are gone: several rows of a user multiply a message's bytes.
-    once = enrich(first_copies(punctual.select("key", "value", *EVENT_COLUMNS)).drop("key", "value"), users, ())
+    once = enrich(first_copies(punctual.select("key", "value", *EVENT_COLUMNS)).drop("key", "value"), users, (), **spread)
     totals = windowed_totals(once, FIVE_MINUTE_METRICS, delay=None).select(*METRIC_COLUMNS)
     run_to_end(start_table_writer(totals, f"{root}/bytes", f"{root}/checkpoint", AVAILABLE_NOW))
     return spark.read.schema(METRIC_SCHEMA).parquet(f"{root}/bytes")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from netmeter.operators import enrich as enriching
 from netmeter.operators.enrich import enrich
 from netmeter.operators.feed import decode_messages
 from netmeter.schemas import MESSAGE_SCHEMA, USER_SCHEMA
@@ -29,6 +30,22 @@ def test_totals_of_the_stored_feed(spark, request, scale):
     assert Counter(spark_rows(reports.speed_layer_deduplicated(spark, folder))) == Counter(spark_rows(expected))
 
 
+def test_totals_with_users_too_many_to_broadcast(spark, odd, monkeypatch):
+    expected = Counter(spark_rows(reports.speed_layer_deduplicated(spark, odd)))
+    joins = []
+
+    def watched(events, dimension, hot_ids, salt_buckets, tasks=None):
+        joins.append((events.isStreaming, bool(hot_ids), bool(tasks)))
+        return salted_join(events, dimension, hot_ids, salt_buckets, tasks)
+
+    salted_join = enriching.salted_join
+    monkeypatch.setattr(enriching, "salted_join", watched)
+    monkeypatch.setattr(enriching, "broadcast_threshold", lambda df: 0)
+    monkeypatch.setattr(enriching.join_spread, "__defaults__", (40,))
+    assert Counter(spark_rows(reports.speed_layer_deduplicated(spark, odd))) == expected
+    assert joins.count((True, True, True)) == 2
+
+
 def test_messages_are_recognised_after_a_restart(spark, tmp_path):
     source, out = str(tmp_path / "feed"), str(tmp_path / "out")
     os.makedirs(source)
