@@ -31,13 +31,15 @@ class TextEncoder:
     remembered: most of a text is looked up instead of encoded again.  New words of plain
     letters go straight to the tokenizer's model, all others through the whole tokenizer.
     Texts with runs of white space, or other white space than these two, are encoded whole.
-    At most ``most`` pieces are remembered; those not seen for longest are forgotten first.
+    At most ``most`` pieces are remembered.  Half of the places are for pieces that came back after a while, which are
+    kept for good; most pieces never recur, and those not seen for longest are forgotten first.
     """
 
     def __init__(self, path: str, most: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.most, self.known, self.older = most, {}, {}
+        # ``known`` holds the pieces of ``lasting`` and newer ones, ``older`` what it held before newer ones were last forgotten.
+        self.most, self.known, self.older, self.lasting = most, {}, {}, {}
         self.ends: dict[str, bytes] = {"": b""}
         self.line_break = self._encode(["\n"])[0]
         letters = [chr(code) for code in range(256) if re.match(f"[{LETTERS}]", chr(code))]
@@ -63,29 +65,32 @@ class TextEncoder:
         while some := list(islice(texts, 200)):
             cut = [None if text and any(space in text for space in SPACES) else (FIRST + (text or "").replace("\n", " \n")).split(" ") for text in some]
             found = [[] if pieces is None else list(map(self.known.get, pieces)) for pieces in cut]
-            new = self._learn({piece for pieces, ids in zip(cut, found, strict=True) if None in ids for piece in _unknown(pieces, ids)})
-            for text, pieces, ids in zip(some, cut, found, strict=True):
+            gaps = [[at for at, known in enumerate(ids) if known is None] for ids in found]
+            new = self._learn({pieces[at] for pieces, missing in zip(cut, gaps, strict=True) for at in missing})
+            for text, pieces, ids, missing in zip(some, cut, found, gaps, strict=True):
                 if pieces is None:
                     yield self._encode([text])[0]
-                elif None in ids:
-                    yield b"".join([new[piece] if known is None else known for piece, known in zip(pieces, ids, strict=True)])
-                else:
-                    yield b"".join(ids)
+                    continue
+                for at in missing:
+                    ids[at] = new[pieces[at]]
+                yield b"".join(ids)
 
     def _learn(self, missing: set[str]) -> dict[str, bytes]:
         """The ids of pieces that are not among those known, which from now on they are."""
-        new, rest = {}, []
-        for piece in missing:
-            if (ids := self.older.get(piece)) is None and (plain := PLAIN.fullmatch(piece)):
-                ids = self._plain(*plain.groups())
+        new = {piece: self.older[piece] for piece in missing if piece in self.older}
+        if len(self.lasting) + len(new) <= self.most // 2:
+            self.lasting.update(new)
+        rest = []
+        for piece in missing - new.keys():
+            ids = self._plain(*plain.groups()) if (plain := PLAIN.fullmatch(piece)) else None
             if ids is None:
                 rest.append(piece)
             else:
                 new[piece] = ids
         texts = [piece[1:] if piece[:1] == FIRST else piece if piece[:1] == "\n" else " " + piece for piece in rest]
         new.update(zip(rest, self._encode(texts), strict=True))
-        if len(self.known) + len(new) > self.most // 2:
-            self.known, self.older = {}, self.known
+        if len(self.known) - len(self.lasting) + len(new) > (self.most - len(self.lasting)) // 2:
+            self.known, self.older = dict(self.lasting), self.known
         self.known.update(new)
         return new
 
@@ -99,10 +104,6 @@ class TextEncoder:
         return (self.line_break if before == "\n" else b"") + ids + self.ends[end]
 
 
-def _unknown(pieces: list[str], ids: list[bytes | None]) -> Iterator[str]:
-    return (piece for piece, known in zip(pieces, ids, strict=True) if known is None)
-
-
 @lru_cache(maxsize=1)
 def encoder(path: str, most: int = 800_000) -> TextEncoder:
     """The encoder of this process, kept from task to task."""

@@ -83,6 +83,19 @@ def test_every_letter_is_encoded_as_by_the_tokenizer(path):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in tokens.TextEncoder(path).encode(texts)] == [one.ids for one in exact]
 
 
+def test_recurring_words_stay_remembered_while_others_are_forgotten():
+    encoder, exact = tokens.TextEncoder(BYTES, most=80), Tokenizer.from_file(BYTES)
+    encoder.known, encoder.older = {}, {}
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    for first in letters:
+        text = "a " + " ".join(f"{first}{second}q" for second in letters[:15])
+        if first < "f":
+            text += " recurring"
+        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == exact.encode(text, add_special_tokens=False).ids
+        assert len({*encoder.known, *encoder.older, *encoder.lasting}) <= 80
+    assert "recurring" in encoder.known and "abq" not in encoder.known
+
+
 @pytest.mark.parametrize("capacity, block", [(64, 4096), (64, 3), (2048, 4096)])
 def test_windows_hold_every_token_once_with_little_padding(spark, docs, capacity, block):
     rows = window_packing.pack_windows(docs, "doc", "body", BYTES, 1, capacity, block).toPandas().sort_values(["id", "start"])
