@@ -4,6 +4,9 @@ The batch layer reads the lake that a stream writes.  Events can arrive hours la
 hour is not finished when it ends.  Each run looks for lake files that no earlier run has seen, and
 reports the hours they belong to anew, in full.  An hour's new rows replace its old ones in the
 result tables and in the archive.  The seen files are noted last: a run that stops part way is simply repeated.
+
+A device with a wrong clock sends events of hours that nobody else has, so a lake can have many thousand hours
+with a single row.  An hour therefore gets a file in a result table only if it has results there, or may have had some.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from netmeter.streaming.queries import AVAILABLE_NOW, run_to_end
 
 DEFAULT_CUT = "2026-09-16T00:00:00Z"
 SEEN_SCHEMA = T.StructType([T.StructField(name, T.IntegerType()) for name in PARTITION_COLUMNS] + [T.StructField("file", T.StringType())])
-#: True in the rows of a report.  Each reported hour also has a row where it is false, so that an hour that is left without results replaces its old ones too.
+#: True in the rows of a report.  Each hour reported again also has a row where it is false, so that an hour that is left without results replaces its old ones too.
 RESULT = T.StructField("result", T.BooleanType())
 
 
@@ -49,6 +52,9 @@ def report_changed_hours(spark: SparkSession, lake_root: str, users: DataFrame,
     seen = ParquetAppendTable(spark, f"{root}/seen_files", SEEN_SCHEMA)
     files = unseen_files(lake, seen).checkpoint()
     hours = files.select(*PARTITION_COLUMNS).distinct().where(F.col("hour").isNotNull()).checkpoint()
+    again = hours.join(sized_for_broadcast(seen.read().select(*PARTITION_COLUMNS).distinct()), PARTITION_COLUMNS, "left_semi").checkpoint()
+    # Hours without a file: their report has begun, and a repeated run has to replace what it finds of it.
+    seen.append(hours.select("*", F.lit(None).cast("string").alias("file")))
 
     # The join prunes the lake's folders: other hours are not read.
     rows = lake.join(sized_for_broadcast(hours), PARTITION_COLUMNS, "left_semi").select(*LAKE_COLUMNS)
@@ -56,7 +62,7 @@ def report_changed_hours(spark: SparkSession, lake_root: str, users: DataFrame,
     for name, results in (("bytes_hourly", metrics), ("user_quota_limit", quota)):
         results = results.select("*", F.lit(True).alias(RESULT.name), *partition_parts("timestamp"))
         empty = [F.lit(None).cast(field.dataType).alias(field.name) for field in results.schema.fields[: -len(PARTITION_COLUMNS) - 1]]
-        marks = hours.select(*empty, F.lit(False).alias(RESULT.name), *PARTITION_COLUMNS)
+        marks = again.select(*empty, F.lit(False).alias(RESULT.name), *PARTITION_COLUMNS)
         write_partitioned(results.unionAll(marks), f"{root}/{name}")
     write_partitioned(rows, f"{root}/historical")
     seen.append(files)

@@ -4,8 +4,9 @@ Partitioned outputs are written with dynamic partition overwrite: a run
 replaces exactly the hour folders it writes and leaves every other hour as it
 was, so re-running an hour never duplicates it and never erases its
 neighbours.  Before writing, rows are rebalanced on the partition columns:
-adaptive execution then sizes the write tasks, so an hour lands in few files
-and a very large hour is split over several tasks instead of one.
+an hour lands in few files, and a very large hour is split over several tasks
+instead of one.  Small tasks are not merged: thousands of hours with a row each
+are little data but as many files, and would all be written by one task.
 """
 
 from __future__ import annotations
@@ -50,18 +51,23 @@ def write_partitioned(
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
-    writer.parquet(path)
+    with session_setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false" if rebalance else None):
+        writer.parquet(path)
 
 
-@contextmanager
 def target_file_size(spark: SparkSession, size_bytes: int | None):
     """Within the block, adaptive execution sizes rebalanced write tasks (hence files) to ``size_bytes``."""
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    if not size_bytes:
+    return session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(int(size_bytes)) if size_bytes else None)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | None):
+    """Within the block, the session has ``value`` for ``key``; without a value nothing changes."""
+    if value is None:
         yield
         return
     previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(int(size_bytes)))
+    spark.conf.set(key, value)
     try:
         yield
     finally:
